@@ -116,7 +116,9 @@ def etl_funnel(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("price") > 0).alias("priced_rows"),
         F.count_if((F.col("price") > 0) & F.upper("invoice").startswith("C")).alias("cancelled"),
     )
-    c = raw_counts.crossJoin(dist_counts)
+    raw_struct = raw_counts.select(F.struct("raw_rows", "with_customer")).scalar()
+    c = dist_counts.select("*", raw_struct["raw_rows"].alias("raw_rows"),
+                           raw_struct["with_customer"].alias("with_customer"))
     def step(name, order, rows_in, rows_out, flagged):
         return F.struct(F.lit(name).alias("step"), F.lit(order).alias("step_order"),
                         F.col(rows_in).alias("rows_in"), F.col(rows_out).alias("rows_out"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, exploration, features, scoring
+from orderlens.operators import cleaning, customers, evaluation, exploration, features, scoring
 from orderlens.sources.tables import read_table
 
 
@@ -82,3 +82,81 @@ def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_scores(spark, data_dir)
+
+
+# ---- serving queries over scored customers -------------------------------
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.executive_summary(customer_scores(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.segment_summary(customer_scores(spark, data_dir))
+
+
+def revenue_risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.revenue_risk_breakdown(customer_scores(spark, data_dir))
+
+
+def priority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.priority_matrix(customer_scores(spark, data_dir))
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.segment_profile(customer_scores(spark, data_dir))
+
+
+def latest_customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.latest_customer_purchases(clean_lines(spark, data_dir))
+
+
+def churn_by_recency_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.churn_by_recency_bin(customer_features(spark, data_dir))
+
+
+def repeat_buyer_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_buyer_split(customer_features(spark, data_dir))
+
+
+def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classifier_metrics(customer_scores(spark, data_dir))
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = customer_features(spark, data_dir)
+    return evaluation.score_regression_metrics(scoring.customer_risk_scores(feats), feats)
+
+
+def top_k_business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.top_k_business_metrics(customer_scores(spark, data_dir))
+
+
+def misclassification_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.misclassification_by_frequency(customer_scores(spark, data_dir))
+
+
+def spend_lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.spend_lorenz_curve(customer_features(spark, data_dir))
+
+
+def rfm_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.rfm_percentile_ranks(customer_features(spark, data_dir))
+
+
+def future_revenue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.future_revenue_distribution(build_multi_cutoff_features(spark, data_dir))
+
+
+def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    return evaluation.leakage_audit(features.build_multi_cutoff_features(clean), clean)
+
+
+def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.feature_correlation_matrix(customer_features(spark, data_dir))
+
+
+def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    return evaluation.value_histograms(exploration.positive_lines(clean),
+                                       features.build_customer_features(clean))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, customers, evaluation, exploration, features, scoring
+from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
+                                  profiling, scoring)
 from orderlens.sources.tables import read_table
 
 
@@ -160,3 +161,41 @@ def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_lines(spark, data_dir)
     return evaluation.value_histograms(exploration.positive_lines(clean),
                                        features.build_customer_features(clean))
+
+
+# ---- profiling and approximate aggregates ---------------------------------
+
+def raw_data_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.raw_data_inspection(raw_lines(spark, data_dir))
+
+
+def data_quality_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.data_quality_column_audit(raw_lines(spark, data_dir))
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.top_values(raw_lines(spark, data_dir))
+
+
+def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.dataset_totals(clean_lines(spark, data_dir))
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.numeric_summary(clean_lines(spark, data_dir))
+
+
+def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.product_coverage(clean_lines(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(clean_lines(spark, data_dir))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_monthly(clean_lines(spark, data_dir))
+
+
+def approx_product_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_product_line_counts(clean_lines(spark, data_dir))

@@ -68,3 +68,8 @@ def month_text(ts: Column) -> Column:
 def weekday_mon0(ts: Column) -> Column:
     """Day of week, Monday 0 .. Sunday 6."""
     return F.weekday(ts)
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone (exact, no clock shift)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count shipped to every executor as a broadcast side. Product and
+# scenario tables sit far below this; anything larger falls back to a
+# shuffled join chosen by Spark (and split by adaptive execution if skewed).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`df` marked for broadcast when it has at most `limit` rows, else unchanged.
+
+    The count is one aggregate job over an already reduced table (products,
+    scenarios, campaign ids), so the check costs little next to the join.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
-                                  profiling, scoring)
+                                  expiry, inventory, masterdata, profiling, retention, scoring)
 from orderlens.sources.tables import read_table
 
 
@@ -199,3 +199,141 @@ def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_product_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_product_line_counts(clean_lines(spark, data_dir))
+
+
+# ---- stock, contacts, expiry, clearance -----------------------------------
+
+def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masterdata.merge_stock_counts(read_table(spark, data_dir, "stock_counts"))
+
+
+def current_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"),
+                                              clean_lines(spark, data_dir))
+
+
+def merge_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_stock(spark, data_dir)
+
+
+def merge_customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_contacts(spark, data_dir)
+
+
+def expiry_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry.product_expiry_status(current_stock(spark, data_dir), clean_lines(spark, data_dir))
+
+
+def product_expiry_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry_status(spark, data_dir)
+
+
+def expiry_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry.expiry_dashboard(expiry_status(spark, data_dir))
+
+
+def expiry_product_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry.expiry_product_list(expiry_status(spark, data_dir), clean_lines(spark, data_dir))
+
+
+def build_product_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry.build_product_stock(clean_lines(spark, data_dir))
+
+
+def clearance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry.apply_clearance_discounts(read_table(spark, data_dir, "discount_requests"),
+                                            current_stock(spark, data_dir), clean_lines(spark, data_dir))
+
+
+def apply_clearance_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clearance_changes(spark, data_dir)
+
+
+def clearance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry.clearance_labels(clearance_changes(spark, data_dir))
+
+
+# ---- retention and campaigns -----------------------------------------------
+
+def expiring_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    status = expiry.product_expiry_status(current_stock(spark, data_dir), clean)
+    scores = scoring.customer_risk_scores(features.build_customer_features(clean))
+    return retention.expiring_product_buyers(status, scores, clean)
+
+
+def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    status = expiry.product_expiry_status(current_stock(spark, data_dir), clean)
+    scores = scoring.customer_risk_scores(features.build_customer_features(clean))
+    return retention.retention_summary(scores, status, clean)
+
+
+def recommended_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    status = expiry.product_expiry_status(current_stock(spark, data_dir), clean)
+    scores = scoring.customer_risk_scores(features.build_customer_features(clean))
+    return retention.recommended_campaigns(scores, status, clean)
+
+
+def retention_customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    scores = scoring.customer_risk_scores(features.build_customer_features(clean))
+    contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
+    return retention.retention_customer_list(scores, clean, contacts)
+
+
+def customer_list_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    scores = scoring.customer_risk_scores(features.build_customer_features(clean))
+    contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
+    return customers.customer_list_page(scores, contacts)
+
+
+def customer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    feats = features.build_customer_features(clean)
+    contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
+    return customers.customer_detail(scoring.customer_risk_scores(feats), feats, contacts)
+
+
+def campaign_audience_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.campaign_audience_totals(read_table(spark, data_dir, "campaigns"),
+                                              customer_scores(spark, data_dir))
+
+
+def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.campaign_history(read_table(spark, data_dir, "campaigns"))
+
+
+# ---- inventory -------------------------------------------------------------
+
+def _policy(spark: SparkSession, data_dir: str):
+    clean = clean_lines(spark, data_dir)
+    stock = current_stock(spark, data_dir)
+    status = expiry.product_expiry_status(stock, clean)
+    return inventory.inventory_policy(stock, clean, status), stock, clean, status
+
+
+def inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _policy(spark, data_dir)[0]
+
+
+def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    policy, stock, clean, _ = _policy(spark, data_dir)
+    return inventory.inventory_summary(policy, stock, clean)
+
+
+def legacy_inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, stock, clean, status = _policy(spark, data_dir)
+    return inventory.legacy_inventory_policy(clean, stock, status)
+
+
+def inventory_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    policy, stock, clean, _ = _policy(spark, data_dir)
+    return inventory.inventory_what_if(policy, stock, clean)
+
+
+def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    policy, stock, clean, _ = _policy(spark, data_dir)
+    return inventory.inventory_report(policy, stock, clean)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
-                                  expiry, inventory, masterdata, profiling, retention, scoring)
+                                  demand, expiry, inventory, masterdata, pricing, profiling, retention,
+                                  scoring)
 from orderlens.sources.tables import read_table
 
 
@@ -337,3 +338,108 @@ def inventory_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     policy, stock, clean, _ = _policy(spark, data_dir)
     return inventory.inventory_report(policy, stock, clean)
+
+
+# ---- demand ----------------------------------------------------------------
+
+def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.daily_demand_series(clean_lines(spark, data_dir))
+
+
+def daily_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_series(spark, data_dir)
+
+
+def demand_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_lag_features(demand_series(spark, data_dir))
+
+
+def demand_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_baseline_backtest(demand_lag_features(spark, data_dir))
+
+
+def demand_forecast_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = demand_series(spark, data_dir)
+    return demand.demand_forecast_30d(demand.demand_lag_features(series), series)
+
+
+def short_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.short_series_forecast(demand_series(spark, data_dir))
+
+
+def demand_trend_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_trend_momentum(demand_series(spark, data_dir))
+
+
+def _demand_inputs(spark: SparkSession, data_dir: str):
+    clean = clean_lines(spark, data_dir)
+    series = demand.daily_demand_series(clean)
+    feats = demand.demand_lag_features(series)
+    return clean, series, feats, demand.combined_forecast(feats, series)
+
+
+def product_demand_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, series, _, fc = _demand_inputs(spark, data_dir)
+    return demand.product_demand_list(clean, series, fc)
+
+
+def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, series, feats, fc = _demand_inputs(spark, data_dir)
+    rows = demand.product_demand_list(clean, series, fc, n=None)
+    return demand.demand_summary(rows, demand.demand_baseline_backtest(feats),
+                                 demand.demand_forecast_30d(feats, series), feats)
+
+
+def product_demand_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, series, _, fc = _demand_inputs(spark, data_dir)
+    return demand.product_demand_detail(series, fc)
+
+
+def forecast_driven_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, series, _, fc = _demand_inputs(spark, data_dir)
+    rows = demand.product_demand_list(clean, series, fc, n=None)
+    return inventory.forecast_driven_inventory(rows, current_stock(spark, data_dir))
+
+
+# ---- pricing ---------------------------------------------------------------
+
+def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_profile(clean_lines(spark, data_dir))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    return pricing.price_elasticity(clean, pricing.price_profile(clean))
+
+
+def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    profile = pricing.price_profile(clean)
+    return pricing.pricing_summary(profile, pricing.price_elasticity(clean, profile))
+
+
+def _pricing_inputs(spark: SparkSession, data_dir: str):
+    clean = clean_lines(spark, data_dir)
+    profile = pricing.price_profile(clean)
+    return clean, profile, demand.daily_demand_series(clean), pricing.price_elasticity(clean, profile)
+
+
+def price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, _, series, el = _pricing_inputs(spark, data_dir)
+    return pricing.price_optimization(clean, series, el)
+
+
+def price_sensitivity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, _, series, el = _pricing_inputs(spark, data_dir)
+    return pricing.price_sensitivity_curve(clean, series, el)
+
+
+def price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, _, series, el = _pricing_inputs(spark, data_dir)
+    return pricing.price_scenarios(clean, series, el)
+
+
+def pricing_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, profile, series, el = _pricing_inputs(spark, data_dir)
+    return pricing.pricing_decision_report(profile, el, pricing.price_optimization(clean, series, el),
+                                           pricing.price_sensitivity_curve(clean, series, el))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
-                                  demand, expiry, inventory, masterdata, pricing, profiling, retention,
+                                  demand, drift, expiry, inventory, masterdata, pricing, profiling, retention,
                                   scoring)
 from orderlens.sources.tables import read_table
 
@@ -443,3 +443,23 @@ def pricing_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, profile, series, el = _pricing_inputs(spark, data_dir)
     return pricing.pricing_decision_report(profile, el, pricing.price_optimization(clean, series, el),
                                            pricing.price_sensitivity_curve(clean, series, el))
+
+
+# ---- drift and monitoring --------------------------------------------------
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.feature_drift(customer_features(spark, data_dir))
+
+
+def demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.demand_drift(clean_lines(spark, data_dir))
+
+
+def sku_demand_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.sku_demand_shift(clean_lines(spark, data_dir))
+
+
+def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    return drift.monitoring_summary(clean, drift.feature_drift(features.build_customer_features(clean)),
+                                    drift.demand_drift(clean))

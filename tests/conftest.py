@@ -46,7 +46,8 @@ def scratch():
 
 @pytest.fixture(scope="session")
 def spark(scratch):
-    session = build_session("orderlens-tests", master="local[*]", shuffle_partitions=8)
+    session = build_session("orderlens-tests", master="local[*]", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "6g"})
     ensure_checkpoint_dir(session, f"{scratch}/checkpoints")
     yield session
     session.stop()

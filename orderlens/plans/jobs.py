@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
                                   demand, drift, expiry, inventory, masterdata, pricing, profiling, retention,
-                                  scoring)
+                                  retrieval, scoring, uploads)
 from orderlens.sources.tables import read_table
 
 
@@ -463,3 +463,58 @@ def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_lines(spark, data_dir)
     return drift.monitoring_summary(clean, drift.feature_drift(features.build_customer_features(clean)),
                                     drift.demand_drift(clean))
+
+
+# ---- uploads ---------------------------------------------------------------
+
+def _upload_tables(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, "upload_sessions"), read_table(spark, data_dir, "upload_rows")
+
+
+def typed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.typed_upload_lines(*_upload_tables(spark, data_dir))
+
+
+def validate_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.validate_upload(*_upload_tables(spark, data_dir))
+
+
+def process_upload_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.process_upload_session(typed_uploads(spark, data_dir))
+
+
+def upload_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_session_summary(process_upload_session(spark, data_dir))
+
+
+def upload_spend_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_spend_lookup(typed_uploads(spark, data_dir))
+
+
+def upload_expiry_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_expiry_products(typed_uploads(spark, data_dir))
+
+
+def upload_expiry_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_expiry_dashboard(upload_expiry_products(spark, data_dir))
+
+
+# ---- question retrieval ----------------------------------------------------
+
+def question_intent_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retrieval.question_intent_tagging(read_table(spark, data_dir, "assistant_questions"))
+
+
+def retrieve_expiry_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    questions = read_table(spark, data_dir, "assistant_questions")
+    return retrieval.retrieve_expiry_products(retrieval.question_intent_tagging(questions), questions,
+                                              current_stock(spark, data_dir),
+                                              masterdata.product_unit_prices(clean_lines(spark, data_dir)))
+
+
+def retrieve_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    questions = read_table(spark, data_dir, "assistant_questions")
+    clean = clean_lines(spark, data_dir)
+    feats = features.build_customer_features(clean)
+    return retrieval.retrieve_customer_records(retrieval.question_intent_tagging(questions), feats,
+                                               scoring.customer_risk_scores(feats), clean)

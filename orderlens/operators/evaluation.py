@@ -82,13 +82,12 @@ FROM c, pairs, ap
 
 
 def regression_metrics(pred: DataFrame, prediction: str, truth: str) -> DataFrame:
-    mean_truth = pred.agg(F.avg(truth)).scalar()
     agg = pred.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col(prediction) - F.col(truth))).alias("mae"),
         F.sqrt(F.avg((F.col(prediction) - F.col(truth)) ** 2)).alias("rmse"),
         F.sum((F.col(prediction) - F.col(truth)) ** 2).alias("sse"),
-        F.sum((F.col(truth) - mean_truth) ** 2).alias("sst"),
+        (F.var_pop(F.col(truth)) * F.count(F.lit(1))).alias("sst"),
         F.avg(prediction).alias("mean_prediction"), F.avg(truth).alias("mean_truth"))
     return agg.select("n", "mae", "rmse",
                       F.when(F.col("sst") != 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
-                                  demand, drift, expiry, inventory, masterdata, pricing, profiling, retention,
+                                  demand, drift, expiry, inventory, masterdata, modelling, pricing, profiling,
+                                  retention,
                                   retrieval, scoring, uploads)
 from orderlens.sources.tables import read_table
 
@@ -518,3 +519,52 @@ def retrieve_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features.build_customer_features(clean)
     return retrieval.retrieve_customer_records(retrieval.question_intent_tagging(questions), feats,
                                                scoring.customer_risk_scores(feats), clean)
+
+
+# ---- models ----------------------------------------------------------------
+
+def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_churn_model(customer_features(spark, data_dir))[0]
+
+
+def train_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_spend_model(customer_features(spark, data_dir))[0]
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.segment_customers(customer_features(spark, data_dir))[0]
+
+
+def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.score_customers(customer_features(spark, data_dir))
+
+
+def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.feature_importance_report(customer_features(spark, data_dir))
+
+
+def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.silhouette_sweep(customer_features(spark, data_dir))
+
+
+def rfm_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = customer_features(spark, data_dir)
+    return modelling.rfm_pca_projection(feats, scoring.customer_risk_scores(feats))
+
+
+def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.churn_grid_search(build_multi_cutoff_features(spark, data_dir), features.DEFAULT_CUTOFFS)
+
+
+def out_of_time_churn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.out_of_time_churn_evaluation(build_multi_cutoff_features(spark, data_dir),
+                                                  features.DEFAULT_CUTOFFS)
+
+
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.churn_calibration(build_multi_cutoff_features(spark, data_dir), features.DEFAULT_CUTOFFS)
+
+
+def revenue_formulation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.revenue_formulation_audit(build_multi_cutoff_features(spark, data_dir),
+                                               features.DEFAULT_CUTOFFS)

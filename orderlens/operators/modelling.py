@@ -188,15 +188,12 @@ def segment_customers(features: DataFrame, k: int = 4, starts: int = 10):
     return out, model, pre
 
 
-def score_customers(features: DataFrame):
-    """Scores from the chosen churn and spend models and the k-means segments."""
-    _, best_c, churn_models = train_churn_model(features)
-    _, best_s, spend_models = train_spend_model(features)
-    segs, _, _ = segment_customers(features)
+def scores_from_models(features: DataFrame, churn_model, spend_model, segments: DataFrame) -> DataFrame:
+    """Serving scores from fitted models and a segment assignment."""
     data = features.fillna(0.0, FEATURE_COLUMNS)
-    p = predict_proba(churn_models[best_c], data).select("customer_id", F.col("score").alias("churn_probability"))
-    v = predict_value(spend_models[best_s], data).select("customer_id", F.col("pred").alias("predicted_future_value"))
-    j = p.join(v, "customer_id").join(segs.select("customer_id", "segment_name"), "customer_id")
+    p = predict_proba(churn_model, data).select("customer_id", F.col("score").alias("churn_probability"))
+    v = predict_value(spend_model, data).select("customer_id", F.col("pred").alias("predicted_future_value"))
+    j = p.join(v, "customer_id").join(segments.select("customer_id", "segment_name"), "customer_id")
     j = j.withColumn("revenue_at_risk", F.col("churn_probability") * F.col("predicted_future_value"))
     m = rules.thirty_day_measures(F.col("predicted_future_value"), F.col("revenue_at_risk"))
     return j.select("customer_id", "churn_probability", "predicted_future_value", "revenue_at_risk",
@@ -204,6 +201,14 @@ def score_customers(features: DataFrame):
                     *[c.alias(k) for k, c in m.items()], "segment_name")
 
 
+def score_customers(features: DataFrame):
+    """Scores from the chosen churn and spend models and the k-means segments."""
+    _, best_c, churn_models = train_churn_model(features)
+    _, best_s, spend_models = train_spend_model(features)
+    segs, _, _ = segment_customers(features)
+    return scores_from_models(features, churn_models[best_c], spend_models[best_s], segs)
+
+
 def feature_importance_report(features: DataFrame, top: int = 15) -> DataFrame:
     _, best, models = train_churn_model(features)
     model = models[best]

@@ -8,13 +8,17 @@ write or explain it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
                                   demand, drift, expiry, inventory, masterdata, modelling, pricing, profiling,
                                   retention,
                                   retrieval, scoring, uploads)
+from orderlens.plans import batch
 from orderlens.sources.tables import read_table
+from orderlens.streaming.state import job_root
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,3 +572,25 @@ def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_formulation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.revenue_formulation_audit(build_multi_cutoff_features(spark, data_dir),
                                                features.DEFAULT_CUTOFFS)
+
+
+# ---- serving tables and the nightly batch ---------------------------------
+
+def _run_root(spark: SparkSession, name: str) -> str:
+    return job_root(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_lines(spark, data_dir)
+    feats = features.build_customer_features(clean)
+    churn, best_c, cm = modelling.train_churn_model(feats)
+    spend, best_s, sm = modelling.train_spend_model(feats)
+    segs, _, _ = modelling.segment_customers(feats)
+    scores = modelling.scores_from_models(feats, cm[best_c], sm[best_s], segs)
+    contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
+    return batch.load_serving_tables(spark, _run_root(spark, "serving"), scores, feats, batch.model_metadata(churn, spend),
+                current_stock(spark, data_dir), contacts)
+
+
+def nightly_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.nightly_batch_refresh(spark, data_dir, _run_root(spark, "nightly"))

@@ -1,21 +1,18 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join policy for product-sized and parameter-sized tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count shipped to every executor as a broadcast side. Product and
-# scenario tables sit far below this; anything larger falls back to a
-# shuffled join chosen by Spark (and split by adaptive execution if skewed).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Spark's adaptive execution measures each shuffled join side at run time and
+# turns the join into a broadcast join when that side is below
+# spark.sql.adaptive.autoBroadcastJoinThreshold; a larger side keeps the
+# shuffled join (and skewed partitions are split). This is the size check used
+# for tables whose size depends on the data (product lists, filtered product
+# sets): the decision uses the measured size, and no extra job runs before the
+# join to count rows.
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` marked for broadcast when it has at most `limit` rows, else unchanged.
-
-    The count is one aggregate job over an already reduced table (products,
-    scenarios, campaign ids), so the check costs little next to the join.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def small_side(df: DataFrame) -> DataFrame:
+    """A join side expected to be small; broadcast only if its measured size allows."""
+    return df

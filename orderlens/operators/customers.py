@@ -295,3 +295,12 @@ SELECT g.buyer_group, coalesce(customers, 0) AS customers,
        CASE WHEN m <> 0 THEN coalesce(spend, 0.0) * 100.0 / m ELSE 0.0 END AS spend_pct
 FROM g LEFT JOIN per USING (buyer_group), t
 """)
+
+
+LATEST_CUSTOMER_PURCHASES_SQL = with_scores("""
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, invoice, stock_code, description, quantity, price, revenue,
+       invoice_date, is_cancelled
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY invoice_date DESC NULLS LAST, invoice DESC,
+                 stock_code, quantity, price, description NULLS FIRST, country) AS rank FROM clean)
+WHERE rank <= 10
+""")

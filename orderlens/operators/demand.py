@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.columns import norm_code
+from orderlens.operators.cleaning import with_clean
 
 LAGS = [1, 7, 14, 21, 28]
 FEATURES = ["lag_1", "lag_7", "lag_14", "lag_21", "lag_28", "roll_mean_7", "roll_mean_14", "roll_mean_28",
@@ -334,3 +335,56 @@ def product_demand_detail(series: DataFrame, forecast: DataFrame) -> DataFrame:
                       F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper")))
     fc = forecast.select("stock_code", "day", F.lit("forecast").alias("kind"), "units", "lower", "upper")
     return actual.unionByName(fc)
+
+
+def _series_sql(body: str) -> str:
+    """DuckDB query with `clean` and `series` (the daily demand series) CTEs in scope."""
+    series = DAILY_DEMAND_SERIES_SQL_BODY.strip()
+    inner = series[len("WITH "):] if series.upper().startswith("WITH ") else series
+    head, select = inner.rsplit("SELECT stock_code, day, CAST(coalesce(units", 1)
+    series_cte = head.rstrip() + ",\nseries AS (SELECT stock_code, day, CAST(coalesce(units" + select + ")"
+    return with_clean("WITH " + series_cte + ",\n" + body.strip()[5:] if body.strip().upper().startswith("WITH ")
+                      else "WITH " + series_cte + "\n" + body.strip())
+
+
+DEMAND_TREND_MOMENTUM_SQL = _series_sql("""
+WITH last AS (SELECT stock_code, units, row_number() OVER (PARTITION BY stock_code ORDER BY day DESC) AS r,
+                     count(*) OVER (PARTITION BY stock_code) AS len FROM series),
+x AS (SELECT stock_code, units, least(len, 30) - r + 1 AS pos, least(len, 30) AS n FROM last WHERE r <= 30),
+k AS (SELECT stock_code, n, greatest(1, least(7, n // 3)) AS k FROM x GROUP BY stock_code, n),
+m AS (SELECT x.stock_code, k.n, avg(units) FILTER (WHERE pos <= k.k) AS first_mean,
+             avg(units) FILTER (WHERE pos > k.n - k.k) AS last_mean FROM x JOIN k USING (stock_code) GROUP BY 1, 2),
+p AS (SELECT *, last_mean - first_mean AS change,
+             least(500.0, greatest(-100.0, (last_mean - first_mean) / greatest(first_mean, 1.0) * 100.0)) AS pct FROM m)
+SELECT stock_code, CAST(n AS INTEGER) AS n, first_mean, last_mean, pct AS pct_change,
+       CASE WHEN abs(change) < 0.5 OR abs(pct) < 5 THEN 'Stable' WHEN pct > 0 THEN 'Rising' ELSE 'Falling' END AS direction
+FROM p
+""")
+
+SHORT_SERIES_FORECAST_SQL = _series_sql("""
+WITH last AS (SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY day DESC) AS r FROM series),
+s AS (SELECT stock_code, avg(units) AS m, CASE WHEN count(*) >= 2 THEN stddev_samp(units) ELSE 1.0 END AS sd,
+             max(day) AS last_day FROM last WHERE r <= 14 GROUP BY 1)
+SELECT stock_code, CAST(step AS INTEGER) AS step, CAST(last_day + INTERVAL (step) DAY AS DATE) AS day,
+       CAST(m AS DOUBLE) AS units, greatest(0.0, m - 1.44 * sd) AS lower, m + 1.44 * sd AS upper
+FROM s, range(1, 31) t(step)
+""")
+
+DEMAND_LAG_FEATURES_SQL = _series_sql("""
+SELECT stock_code, day, units,
+  lag(units, 1) OVER w AS lag_1, lag(units, 7) OVER w AS lag_7, lag(units, 14) OVER w AS lag_14,
+  lag(units, 21) OVER w AS lag_21, lag(units, 28) OVER w AS lag_28,
+  avg(units) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS roll_mean_7,
+  avg(units) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS roll_mean_14,
+  avg(units) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS roll_mean_28,
+  CASE WHEN count(units) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) >= 2
+       THEN stddev_samp(units) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+       WHEN count(units) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 1 THEN 0.0 END AS roll_std_7,
+  CASE WHEN count(units) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) >= 2
+       THEN stddev_samp(units) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+       WHEN count(units) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 1 THEN 0.0 END AS roll_std_14,
+  max(units) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS roll_max_14,
+  CAST(isodow(day) - 1 AS INTEGER) AS weekday, isodow(day) >= 6 AS is_weekend, CAST(month(day) AS INTEGER) AS month,
+  CAST(day(day) AS INTEGER) AS day_of_month, lag(price) OVER w AS price_lag_1
+FROM series WINDOW w AS (PARTITION BY stock_code ORDER BY day)
+""")

@@ -243,3 +243,28 @@ SELECT stock_code, description, expiry_date, d AS days_remaining,
             ELSE 'Expires in ' || CAST(d AS VARCHAR) || ' days' END AS days_label
 FROM status
 """)
+
+
+APPLY_CLEARANCE_DISCOUNTS_SQL = _with(STOCK_CTE_SQL, """
+WITH r AS (SELECT DISTINCT request_id, upper(trim(stock_code)) AS stock_code, discount_pct, requested_at, requested_by, note
+           FROM discount_requests),
+v AS (SELECT r.*, coalesce(p.unit_price, 1.5) AS unit_price FROM r JOIN stock s USING (stock_code)
+      LEFT JOIN prices p USING (stock_code) WHERE discount_pct IS NOT NULL AND discount_pct BETWEEN 0 AND 100),
+o AS (SELECT *, coalesce(lag(discount_pct) OVER (PARTITION BY stock_code ORDER BY requested_at, request_id), 0.0) AS old
+      FROM v)
+SELECT request_id, stock_code, unit_price, old AS old_discount, discount_pct AS new_discount,
+       unit_price * (1 - old / 100.0) AS old_clearance_price, unit_price * (1 - discount_pct / 100.0) AS new_clearance_price,
+       requested_at, requested_by
+FROM o
+""")
+
+EXPIRY_PRODUCT_LIST_SQL = _with(EXPIRY_STATUS_CTE_SQL, """
+WITH picked AS (SELECT * FROM status ORDER BY d, stock_code LIMIT 100),
+h AS (SELECT upper(trim(stock_code)) AS stock_code, sum(quantity) AS u, sum(revenue) AS r FROM clean
+      WHERE NOT is_cancelled GROUP BY 1)
+SELECT p.stock_code, p.description, p.d AS days_remaining,
+       CASE WHEN p.d < 0 THEN 'Expired' WHEN p.d <= 30 THEN 'Expiring Soon' ELSE 'Healthy' END AS status,
+       p.units, p.unit_price, p.units * p.unit_price AS stock_value, p.discount AS recommended_discount,
+       coalesce(h.u, 0) AS historical_units, coalesce(h.r, 0.0) AS historical_revenue
+FROM picked p LEFT JOIN h USING (stock_code)
+""")

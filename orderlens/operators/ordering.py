@@ -3,65 +3,65 @@ single-partition window.
 
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
 Here the rows are first cut into ordered buckets by approximate quantiles of
-the leading sort column (a handful of boundaries come back to the Spark
-driver), each bucket's totals are summed (one row per bucket), the bucket
-offsets are a tiny prefix sum, and the running total inside each bucket is a
-window partitioned by bucket. Results are exact; only the bucket sizes are
-approximate.
+the leading sort column (computed inside the same plan), each bucket's totals
+are summed (one row per bucket), the bucket offsets are a tiny prefix sum, and
+the running total inside each bucket is a window partitioned by bucket.
+Results are exact; only the bucket sizes are approximate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
 
 
-def _splits(df: DataFrame, col: str, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = df.approxQuantile(col, probs, 0.001) if buckets > 1 else []
-    inner = sorted({float(q) for q in qs if q is not None})
-    return [float("-inf")] + inner + [float("inf")]
-
-
 def running_totals(df: DataFrame, lead: str, ties: Sequence[str], sums: Sequence[str],
                    descending: bool = False, buckets: int = DEFAULT_BUCKETS,
-                   prefix: str = "cum_") -> DataFrame:
-    """Add inclusive running sums of `sums` in the order (lead, *ties).
+                   prefix: str = "cum_", group: Sequence[str] = ()) -> DataFrame:
+    """Add inclusive running sums of `sums` in the order (lead, *ties), per `group`.
 
     `lead` must be numeric and non-null; `ties` make the order total. Output
     columns are `prefix + name` for each summed column, plus `row_pos`, the
-    1-based position in the order.
-    """
-    splits = _splits(df, lead, buckets)
-    b = Bucketizer(splits=splits, inputCol="_lead", outputCol="_b", handleInvalid="keep")
-    staged = b.transform(df.withColumn("_lead", F.col(lead).cast("double")))
-    nb = len(splits) - 1
-    bucket = (F.lit(nb - 1) - F.col("_b")) if descending else F.col("_b")
-    staged = staged.withColumn("_bucket", bucket.cast("int")).drop("_b", "_lead")
+    1-based position in the order within the group.
 
-    totals = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"),
-                                           *[F.sum(c).alias(f"_t_{c}") for c in sums])
-    w_all = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most `buckets` rows: the unpartitioned window here is over bucket totals only.
-    offsets = totals.select("_bucket",
-                            F.coalesce(F.sum("_n").over(w_all), F.lit(0)).alias("_off_n"),
-                            *[F.coalesce(F.sum(f"_t_{c}").over(w_all), F.lit(0)).alias(f"_off_{c}")
-                              for c in sums])
+    Bucket boundaries are approximate quantiles of `lead` computed in the same
+    plan (one aggregate per group, `buckets` values each) and joined back as a
+    small broadcast table, so no separate job runs on the Spark driver.
+    """
+    group = list(group)
+    probs = [i / buckets for i in range(1, buckets)]
+    lead_d = F.col(lead).cast("double")
+    if group:
+        splits = df.groupBy(*group).agg(F.percentile_approx(lead_d, probs, 10 * buckets).alias("_sp"))
+    else:
+        splits = df.agg(F.percentile_approx(lead_d, probs, 10 * buckets).alias("_sp"))
+    splits = splits.withColumn("_sp", F.array_sort(F.array_distinct("_sp")))
+    if group:
+        # One row per group with at most `buckets` boundaries: a bounded broadcast.
+        staged = df.join(F.broadcast(splits), group)
+    else:
+        staged = df.select("*", splits.select("_sp").scalar().alias("_sp"))
+    raw_b = F.size(F.filter(F.col("_sp"), lambda x: x < lead_d))
+    bucket = (F.size("_sp") - raw_b) if descending else raw_b
+    staged = staged.withColumn("_bucket", bucket.cast("int")).drop("_sp")
+    keys = group + ["_bucket"]
+    totals = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
+    w_all = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # At most `buckets` rows per group: the offset window runs over bucket totals only.
+    offsets = totals.select(*keys, F.coalesce(F.sum("_n").over(w_all), F.lit(0)).alias("_off_n"),
+                            *[F.coalesce(F.sum(f"_t_{c}").over(w_all), F.lit(0)).alias(f"_off_{c}") for c in sums])
     order: list[Column] = [F.col(lead).desc() if descending else F.col(lead).asc()]
     order += [F.col(t).asc() for t in ties]
-    w_in = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = staged.join(F.broadcast(offsets), "_bucket")
-    out = joined.select(
+    w_in = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = staged.join(F.broadcast(offsets), keys)
+    return joined.select(
         *[F.col(c) for c in df.columns],
-        (F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) + F.col("_off_n"))
-        .alias("row_pos"),
+        (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) + F.col("_off_n")).alias("row_pos"),
         *[(F.sum(c).over(w_in) + F.col(f"_off_{c}")).alias(prefix + c) for c in sums])
-    return out
 
 
 def value_rank_pct(df: DataFrame, key: str, col: str, out: str,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import norm_code, pct
 from orderlens.functions.joins import small_side
 from orderlens.operators.customers import page_rows
+from orderlens.operators.expiry import EXPIRY_STATUS_CTE_SQL
 from orderlens.operators.scoring import with_scores
 
 AT_RISK = 0.40
@@ -163,3 +164,43 @@ FROM campaigns c LEFT JOIN g USING (campaign_id)
 
 
 CAMPAIGN_AUDIENCE_TOTALS_SQL = _campaign_sql()
+
+
+def _retention_sql(body: str) -> str:
+    text = body.strip()
+    ctes = EXPIRY_STATUS_CTE_SQL + """,
+buyers AS (SELECT customer_id, count(*) AS products_bought FROM (
+             SELECT DISTINCT customer_id, upper(trim(stock_code)) AS stock_code FROM clean
+             WHERE quantity > 0 AND NOT is_cancelled) p
+           WHERE stock_code IN (SELECT stock_code FROM status WHERE d >= 0 AND d <= 30) GROUP BY 1)"""
+    return with_scores(f"WITH {ctes}\n{text}")
+
+
+EXPIRING_PRODUCT_BUYERS_SQL = _retention_sql("""
+SELECT b.customer_id, s.churn_probability, s.revenue_at_risk, s.risk_level, b.products_bought
+FROM buyers b JOIN scores s USING (customer_id)
+ORDER BY s.churn_probability DESC, b.customer_id LIMIT 50
+""")
+
+RETENTION_SUMMARY_SQL = _retention_sql("""
+SELECT count(*) FILTER (WHERE churn_probability >= 0.70) AS high_risk_customers,
+       count(*) FILTER (WHERE segment_name = 'At-Risk VIP Customers') AS vip_at_risk_customers,
+       coalesce(sum(revenue_at_risk) FILTER (WHERE segment_name = 'At-Risk VIP Customers'), 0.0) AS vip_at_risk_value,
+       coalesce(sum(revenue_at_risk), 0.0) AS total_revenue_at_risk,
+       coalesce(sum(predicted_future_value), 0.0) AS total_predicted_value,
+       (SELECT count(*) FROM status WHERE d >= 0 AND d <= 30) AS expiring_products,
+       (SELECT count(*) FROM buyers JOIN scores USING (customer_id) WHERE churn_probability >= 0.40) AS expiring_buyers_at_risk
+FROM scores
+""")
+
+RECOMMENDED_CAMPAIGNS_SQL = _retention_sql("""
+SELECT 'VIP at risk' AS campaign, count(*) AS customers, coalesce(sum(revenue_at_risk), 0.0) AS revenue_at_risk,
+       coalesce(avg(churn_probability), 0.0) AS avg_churn_probability
+FROM scores WHERE segment_name = 'At-Risk VIP Customers'
+UNION ALL
+SELECT 'Expiring product buyers', count(*), coalesce(sum(revenue_at_risk), 0.0), coalesce(avg(churn_probability), 0.0)
+FROM scores WHERE churn_probability >= 0.40 AND customer_id IN (SELECT customer_id FROM buyers)
+UNION ALL
+SELECT 'High risk', count(*), coalesce(sum(revenue_at_risk), 0.0), coalesce(avg(churn_probability), 0.0)
+FROM scores WHERE churn_probability >= 0.70
+""")

@@ -13,6 +13,7 @@ from orderlens.functions import rules
 from orderlens.functions.columns import norm_code
 from orderlens.operators.cleaning import with_clean
 from orderlens.operators.masterdata import MIN_UNIT_PRICE, product_unit_prices
+from orderlens.operators.ordering import running_totals
 
 DEFAULT_AS_OF = dt.datetime(2024, 12, 10)
 
@@ -128,9 +129,9 @@ def build_product_stock(clean: DataFrame, seed: int = 42) -> DataFrame:
     per = purchases.groupBy("stock_code").agg(
         F.count_distinct("invoice").alias("orders"),
         F.greatest(F.avg("price"), F.lit(MIN_UNIT_PRICE)).alias("unit_price"))
-    # One row per product: the ranking window runs over the product table only.
-    w = Window.orderBy(F.desc("orders"), F.asc("stock_code"))
-    ranked = per.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
+    # Positions by orders come from bucketed running totals over the product table.
+    ranked = (running_totals(per, "orders", ["stock_code"], [], descending=True)
+              .withColumn("rank", (F.col("row_pos") - 1).cast("int")).drop("row_pos"))
     h = F.pmod(F.xxhash64(F.col("stock_code"), F.lit(int(seed))), F.lit(1 << 30))
     r = F.col("rank")
     days = (F.when(r <= 24, F.lit(1) + F.pmod(h, F.lit(28)))

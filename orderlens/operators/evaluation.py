@@ -16,9 +16,14 @@ from orderlens.operators.ordering import running_totals, value_rank_pct
 from orderlens.operators.scoring import with_scores
 
 
+# Scores are compared at 12 decimal places, so two scores that differ only in
+# the last bits of floating-point arithmetic count as a tie.
+SCORE_DIGITS = 12
+
+
 def score_label_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     """One row per distinct score: positives and negatives at that score."""
-    return df.groupBy(F.col(score).alias("s")).agg(
+    return df.groupBy(F.round(F.col(score), SCORE_DIGITS).alias("s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"))
 
@@ -64,12 +69,10 @@ WITH c AS (SELECT count(*) FILTER (WHERE churn_probability >= 0.5 AND churn_labe
                   count(*) FILTER (WHERE churn_probability < 0.5 AND churn_label = 0) AS tn,
                   count(*) FILTER (WHERE churn_probability < 0.5 AND churn_label = 1) AS fn,
                   avg((churn_probability - churn_label) ^ 2) AS brier FROM scores),
-pairs AS (SELECT sum(CASE WHEN a.churn_probability > b.churn_probability THEN 1.0
-                          WHEN a.churn_probability = b.churn_probability THEN 0.5 ELSE 0 END) AS w,
-                 count(*) AS n
-          FROM scores a JOIN scores b ON a.churn_label = 1 AND b.churn_label = 0),
-per AS (SELECT churn_probability AS s, sum(churn_label) AS pos, count(*) - sum(churn_label) AS neg
-        FROM scores GROUP BY 1),
+r AS (SELECT round(churn_probability, 12) AS s, churn_label FROM scores),
+pairs AS (SELECT sum(CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0 END) AS w, count(*) AS n
+          FROM r a JOIN r b ON a.churn_label = 1 AND b.churn_label = 0),
+per AS (SELECT s, sum(churn_label) AS pos, count(*) - sum(churn_label) AS neg FROM r GROUP BY 1),
 cum AS (SELECT s, pos, sum(pos) OVER (ORDER BY s DESC) AS cp, sum(neg) OVER (ORDER BY s DESC) AS cn FROM per),
 ap AS (SELECT sum(pos / (SELECT sum(pos) FROM per) * cp / (cp + cn)) AS ap FROM cum)
 SELECT tp, fp, tn, fn, (tp + tn) / (tp + fp + tn + fn) AS accuracy,

@@ -110,8 +110,12 @@ CHURN_METRICS_SCHEMA = ("model string, accuracy double, precision double, recall
 
 
 def train_churn_model(features: DataFrame, label: str = "churn_label"):
-    """Holdout metrics of the four churn candidates; returns (metrics, best model name, fitted models)."""
-    data = features.fillna(0.0, FEATURE_COLUMNS)
+    """Holdout metrics of the four churn candidates; returns (metrics, best model name, fitted models).
+
+    The feature table is persisted once so the candidates and their metrics
+    do not each recompute it from the raw lines.
+    """
+    data = features.fillna(0.0, FEATURE_COLUMNS).persist()
     train, test = split(data)
     models, parts = {}, []
     for name in CHURN_MODELS:
@@ -152,7 +156,7 @@ def predict_value(model, df: DataFrame) -> DataFrame:
 
 
 def train_spend_model(features: DataFrame, target: str = "future_revenue_90d"):
-    data = features.fillna(0.0, FEATURE_COLUMNS)
+    data = features.fillna(0.0, FEATURE_COLUMNS).persist()
     train, test = split(data, seed=SEED)
     models, parts = {}, []
     for name in SPEND_MODELS:
@@ -168,7 +172,7 @@ def train_spend_model(features: DataFrame, target: str = "future_revenue_90d"):
 
 def segment_customers(features: DataFrame, k: int = 4, starts: int = 10):
     """k-means on the six scaled segmentation features, best of `starts` seeds, named by spend."""
-    data = features.fillna(0.0, SEGMENT_FEATURES)
+    data = features.fillna(0.0, SEGMENT_FEATURES).persist()
     pre = Pipeline(stages=[VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
                            StandardScaler(inputCol="_raw", outputCol="seg_vec", withMean=True, withStd=True)]).fit(data)
     scaled = pre.transform(data).cache()
@@ -232,7 +236,7 @@ def feature_importance_report(features: DataFrame, top: int = 15) -> DataFrame:
 
 
 def silhouette_sweep(features: DataFrame, ks=range(2, 9), starts: int = 10) -> DataFrame:
-    data = features.fillna(0.0, SEGMENT_FEATURES)
+    data = features.fillna(0.0, SEGMENT_FEATURES).persist()
     pre = Pipeline(stages=[VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
                            StandardScaler(inputCol="_raw", outputCol="seg_vec", withMean=True, withStd=True)]).fit(data)
     scaled = pre.transform(data).cache()
@@ -267,7 +271,7 @@ GRID = [(100, 3, 0.1), (200, 3, 0.05), (100, 5, 0.1), (300, 4, 0.03)]
 
 
 def _cut(multi: DataFrame, c) -> DataFrame:
-    return multi.where(F.col("cutoff") == F.lit(c).cast("timestamp_ntz")).fillna(0.0, FEATURE_COLUMNS)
+    return multi.where(F.col("cutoff") == F.lit(c).cast("timestamp_ntz")).fillna(0.0, FEATURE_COLUMNS).persist()
 
 
 def churn_grid_search(multi: DataFrame, cutoffs) -> DataFrame:

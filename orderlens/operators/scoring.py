@@ -60,3 +60,48 @@ def with_scores(body: str) -> str:
 
 
 CUSTOMER_RISK_SCORES_SQL = with_scores("SELECT * FROM scores")
+
+
+# Explanation rules, in the order they are checked. Risk drivers: recency
+# above 90 days, at most 2 orders, spend trend below 0.2, cancellation rate
+# above 0.15. Protective factors: recency of 90 days or less, at least 10
+# orders, spend trend of 0.2 or more, at least 20 distinct products.
+
+def _factor(name: str, value, impact: str, text):
+    return F.struct(F.lit(name).alias("feature_name"), value.alias("feature_value"),
+                    F.lit(impact).alias("impact"), text.alias("description"))
+
+
+def customer_risk_explanation(features: DataFrame, scores: DataFrame, top: int = 3) -> DataFrame:
+    """Up to three risk drivers and three protective factors per customer, in rule order.
+
+    Built with array and struct expressions on each customer's feature row
+    (no per-row Python), then joined to the customer's score and band.
+    """
+    r, f = F.col("recency"), F.col("frequency")
+    trend, cancel, prods = F.col("spend_trend"), F.col("cancellation_rate"), F.col("unique_products")
+    up, down = "Increases Churn Risk", "Protects Retention"
+    drivers = F.array(
+        F.when(r > 90, _factor("Recency (Days Inactive)", F.format_string("%d days", r), up,
+                               F.format_string("No purchase for %d days, longer than a 90-day cycle.", r))),
+        F.when(f <= 2, _factor("Low Order Frequency", F.format_string("%d orders", f), up,
+                               F.format_string("Only %d order(s) so far.", f))),
+        F.when(trend < 0.2, _factor("Declining Spend Trend", F.format_string("Trend index: %s", trend), up,
+                                    F.lit("Spend in the last 90 days is well below earlier spend."))),
+        F.when(cancel > 0.15, _factor("Elevated Cancellation Rate", F.format_string("%.1f%%", cancel * 100), up,
+                                      F.lit("Many cancelled or returned orders."))))
+    protective = F.array(
+        F.when(r <= 90, _factor("Recent Purchase Activity", F.format_string("%d days ago", r), down,
+                                F.format_string("Bought within the last %d days.", r))),
+        F.when(f >= 10, _factor("Historical Order Frequency", F.format_string("%d orders", f), down,
+                                F.format_string("Long purchase history of %d orders.", f))),
+        F.when(trend >= 0.2, _factor("Healthy Spend Velocity", F.format_string("Trend index: %s", trend), down,
+                                     F.lit("Recent spend keeps pace with or exceeds earlier spend."))),
+        F.when(prods >= 20, _factor("Product Variety Engagement", F.format_string("%d products", prods), down,
+                                    F.lit("Buys a wide range of products."))))
+    expl = features.select(
+        "customer_id",
+        F.slice(F.filter(drivers, lambda x: x.isNotNull()), 1, top).alias("top_risk_drivers"),
+        F.slice(F.filter(protective, lambda x: x.isNotNull()), 1, top).alias("protective_factors"))
+    return (scores.select("customer_id", "churn_probability", "risk_level").join(expl, "customer_id")
+            .select("customer_id", "churn_probability", "risk_level", "top_risk_drivers", "protective_factors"))

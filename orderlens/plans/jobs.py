@@ -540,7 +540,7 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.score_customers(customer_features(spark, data_dir))
+    return modelling.score_customers(customer_features(spark, data_dir).persist())
 
 
 def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,21 +556,26 @@ def rfm_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.rfm_pca_projection(feats, scoring.customer_risk_scores(feats))
 
 
+def _multi_persisted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-cutoff features kept in memory while several models are fitted on them."""
+    return build_multi_cutoff_features(spark, data_dir).persist()
+
+
 def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.churn_grid_search(build_multi_cutoff_features(spark, data_dir), features.DEFAULT_CUTOFFS)
+    return modelling.churn_grid_search(_multi_persisted(spark, data_dir), features.DEFAULT_CUTOFFS)
 
 
 def out_of_time_churn_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.out_of_time_churn_evaluation(build_multi_cutoff_features(spark, data_dir),
+    return modelling.out_of_time_churn_evaluation(_multi_persisted(spark, data_dir),
                                                   features.DEFAULT_CUTOFFS)
 
 
 def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.churn_calibration(build_multi_cutoff_features(spark, data_dir), features.DEFAULT_CUTOFFS)
+    return modelling.churn_calibration(_multi_persisted(spark, data_dir), features.DEFAULT_CUTOFFS)
 
 
 def revenue_formulation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.revenue_formulation_audit(build_multi_cutoff_features(spark, data_dir),
+    return modelling.revenue_formulation_audit(_multi_persisted(spark, data_dir),
                                                features.DEFAULT_CUTOFFS)
 
 
@@ -594,3 +599,8 @@ def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.nightly_batch_refresh(spark, data_dir, _run_root(spark, "nightly"))
+
+
+def customer_risk_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = customer_features(spark, data_dir)
+    return scoring.customer_risk_explanation(feats, scoring.customer_risk_scores(feats))

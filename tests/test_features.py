@@ -73,3 +73,20 @@ def test_feature_values_by_hand(spark):
     b = out["2"]
     assert b.frequency == 0 and b.cancellation_rate == 1.0 and b.country == "Spain"
     assert b.recency == 101 and b.churn_label == 1 and b.future_revenue_90d == 0.0
+
+
+def test_risk_explanation_rules(spark):
+    # Made-up feature rows: an inactive one-order customer and a loyal one.
+    feats = spark.createDataFrame(
+        [("1", 200, 1, 0.0, 0.5, 3), ("2", 5, 12, 1.5, 0.0, 25)],
+        "customer_id string, recency long, frequency long, spend_trend double, cancellation_rate double, "
+        "unique_products long")
+    scores = spark.createDataFrame([("1", 0.9, "High Risk"), ("2", 0.1, "Low Risk")],
+                                   "customer_id string, churn_probability double, risk_level string")
+    out = {r.customer_id: r for r in scoring.customer_risk_explanation(feats, scores).collect()}
+    assert [d.feature_name for d in out["1"].top_risk_drivers] == [
+        "Recency (Days Inactive)", "Low Order Frequency", "Declining Spend Trend"]
+    assert out["1"].protective_factors == []
+    assert [d.feature_name for d in out["2"].protective_factors] == [
+        "Recent Purchase Activity", "Historical Order Frequency", "Healthy Spend Velocity"]
+    assert out["2"].top_risk_drivers == []

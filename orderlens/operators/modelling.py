@@ -30,6 +30,23 @@ SPEND_MODELS = ["mean_baseline", "ridge", "huber", "random_forest", "gradient_bo
 SEGMENT_FEATURES = ["recency", "frequency", "monetary", "gross_revenue", "unique_products", "cancellation_rate"]
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist a model input with about `rows_per_partition` rows per partition.
+
+    Iterative learners run one Spark job per iteration over every partition;
+    a small customer table spread over many partitions pays the task overhead
+    on each of them, while a large one keeps one partition per 100 000 rows.
+    """
+    n = df.count()
+    target = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    shaped = df.coalesce(target) if target < current else df
+    return shaped.persist()
+
+
 def hash_bucket(key: str, seed: int = SEED, buckets: int = 10_000):
     return F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(int(seed))), F.lit(buckets))
 
@@ -115,7 +132,7 @@ def train_churn_model(features: DataFrame, label: str = "churn_label"):
     The feature table is persisted once so the candidates and their metrics
     do not each recompute it from the raw lines.
     """
-    data = features.fillna(0.0, FEATURE_COLUMNS).persist()
+    data = right_sized(features.fillna(0.0, FEATURE_COLUMNS))
     train, test = split(data)
     models, parts = {}, []
     for name in CHURN_MODELS:
@@ -156,7 +173,7 @@ def predict_value(model, df: DataFrame) -> DataFrame:
 
 
 def train_spend_model(features: DataFrame, target: str = "future_revenue_90d"):
-    data = features.fillna(0.0, FEATURE_COLUMNS).persist()
+    data = right_sized(features.fillna(0.0, FEATURE_COLUMNS))
     train, test = split(data, seed=SEED)
     models, parts = {}, []
     for name in SPEND_MODELS:
@@ -172,7 +189,7 @@ def train_spend_model(features: DataFrame, target: str = "future_revenue_90d"):
 
 def segment_customers(features: DataFrame, k: int = 4, starts: int = 10):
     """k-means on the six scaled segmentation features, best of `starts` seeds, named by spend."""
-    data = features.fillna(0.0, SEGMENT_FEATURES).persist()
+    data = right_sized(features.fillna(0.0, SEGMENT_FEATURES))
     pre = Pipeline(stages=[VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
                            StandardScaler(inputCol="_raw", outputCol="seg_vec", withMean=True, withStd=True)]).fit(data)
     scaled = pre.transform(data).cache()
@@ -236,7 +253,7 @@ def feature_importance_report(features: DataFrame, top: int = 15) -> DataFrame:
 
 
 def silhouette_sweep(features: DataFrame, ks=range(2, 9), starts: int = 10) -> DataFrame:
-    data = features.fillna(0.0, SEGMENT_FEATURES).persist()
+    data = right_sized(features.fillna(0.0, SEGMENT_FEATURES))
     pre = Pipeline(stages=[VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
                            StandardScaler(inputCol="_raw", outputCol="seg_vec", withMean=True, withStd=True)]).fit(data)
     scaled = pre.transform(data).cache()
@@ -271,7 +288,7 @@ GRID = [(100, 3, 0.1), (200, 3, 0.05), (100, 5, 0.1), (300, 4, 0.03)]
 
 
 def _cut(multi: DataFrame, c) -> DataFrame:
-    return multi.where(F.col("cutoff") == F.lit(c).cast("timestamp_ntz")).fillna(0.0, FEATURE_COLUMNS).persist()
+    return right_sized(multi.where(F.col("cutoff") == F.lit(c).cast("timestamp_ntz")).fillna(0.0, FEATURE_COLUMNS))
 
 
 def churn_grid_search(multi: DataFrame, cutoffs) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import pct, safe_div
+from orderlens.functions.lineage import materialize
 from orderlens.operators.features import DEFAULT_CUTOFFS, FEATURE_COLUMNS, RATIO_COLUMNS
 from orderlens.operators.ordering import running_totals, value_rank_pct
 from orderlens.operators.scoring import with_scores
@@ -30,7 +31,7 @@ def score_label_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 
 def ranking_metrics(df: DataFrame, score: str, label: str):
     """ROC-AUC (ties count half) and average precision as two scalar columns."""
-    per = score_label_counts(df, score, label)
+    per = materialize(score_label_counts(df, score, label))
     asc = running_totals(per, "s", [], ["neg"], descending=False, prefix="asc_")
     desc = running_totals(per, "s", [], ["pos", "neg"], descending=True, prefix="desc_")
     n_pos = per.agg(F.sum("pos")).scalar()

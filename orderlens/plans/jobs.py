@@ -16,6 +16,7 @@ from orderlens.operators import (approximate, cleaning, customers, evaluation, e
                                   demand, drift, expiry, inventory, masterdata, modelling, pricing, profiling,
                                   retention,
                                   retrieval, scoring, uploads)
+from orderlens.functions.lineage import materialize
 from orderlens.plans import batch
 from orderlens.sources.tables import read_table
 from orderlens.streaming.state import job_root
@@ -29,6 +30,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw_lines(spark, data_dir))
 
 
+def shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines written once to the checkpoint folder, for jobs that read them in several branches."""
+    return materialize(clean_lines(spark, data_dir))
+
+
 # ---- cleaning -------------------------------------------------------------
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +78,8 @@ def product_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- customer features and scores ----------------------------------------
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.build_customer_features(clean_lines(spark, data_dir))
+    """The feature table (one row per customer), materialised because most jobs reuse it."""
+    return materialize(features.build_customer_features(clean_lines(spark, data_dir)))
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +162,7 @@ def future_revenue_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return evaluation.leakage_audit(features.build_multi_cutoff_features(clean), clean)
 
 
@@ -164,7 +171,7 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return evaluation.value_histograms(exploration.positive_lines(clean),
                                        features.build_customer_features(clean))
 
@@ -262,42 +269,42 @@ def clearance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- retention and campaigns -----------------------------------------------
 
 def expiring_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     status = expiry.product_expiry_status(current_stock(spark, data_dir), clean)
     scores = scoring.customer_risk_scores(features.build_customer_features(clean))
     return retention.expiring_product_buyers(status, scores, clean)
 
 
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     status = expiry.product_expiry_status(current_stock(spark, data_dir), clean)
     scores = scoring.customer_risk_scores(features.build_customer_features(clean))
     return retention.retention_summary(scores, status, clean)
 
 
 def recommended_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     status = expiry.product_expiry_status(current_stock(spark, data_dir), clean)
     scores = scoring.customer_risk_scores(features.build_customer_features(clean))
     return retention.recommended_campaigns(scores, status, clean)
 
 
 def retention_customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     scores = scoring.customer_risk_scores(features.build_customer_features(clean))
     contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
     return retention.retention_customer_list(scores, clean, contacts)
 
 
 def customer_list_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     scores = scoring.customer_risk_scores(features.build_customer_features(clean))
     contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
     return customers.customer_list_page(scores, contacts)
 
 
 def customer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     feats = features.build_customer_features(clean)
     contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
     return customers.customer_detail(scoring.customer_risk_scores(feats), feats, contacts)
@@ -315,7 +322,7 @@ def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- inventory -------------------------------------------------------------
 
 def _policy(spark: SparkSession, data_dir: str):
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     stock = current_stock(spark, data_dir)
     status = expiry.product_expiry_status(stock, clean)
     return inventory.inventory_policy(stock, clean, status), stock, clean, status
@@ -377,7 +384,7 @@ def demand_trend_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _demand_inputs(spark: SparkSession, data_dir: str):
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     series = demand.daily_demand_series(clean)
     feats = demand.demand_lag_features(series)
     return clean, series, feats, demand.combined_forecast(feats, series)
@@ -413,18 +420,18 @@ def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return pricing.price_elasticity(clean, pricing.price_profile(clean))
 
 
 def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     profile = pricing.price_profile(clean)
     return pricing.pricing_summary(profile, pricing.price_elasticity(clean, profile))
 
 
 def _pricing_inputs(spark: SparkSession, data_dir: str):
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     profile = pricing.price_profile(clean)
     return clean, profile, demand.daily_demand_series(clean), pricing.price_elasticity(clean, profile)
 
@@ -465,7 +472,7 @@ def sku_demand_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return drift.monitoring_summary(clean, drift.feature_drift(features.build_customer_features(clean)),
                                     drift.demand_drift(clean))
 
@@ -519,7 +526,7 @@ def retrieve_expiry_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = read_table(spark, data_dir, "assistant_questions")
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     feats = features.build_customer_features(clean)
     return retrieval.retrieve_customer_records(retrieval.question_intent_tagging(questions), feats,
                                                scoring.customer_risk_scores(feats), clean)
@@ -586,7 +593,7 @@ def _run_root(spark: SparkSession, name: str) -> str:
 
 
 def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     feats = features.build_customer_features(clean)
     churn, best_c, cm = modelling.train_churn_model(feats)
     spend, best_s, sm = modelling.train_spend_model(feats)

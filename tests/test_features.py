@@ -64,7 +64,7 @@ def test_feature_values_by_hand(spark):
     assert a.recency == 0                      # 2024-09-09 13:00 -> cutoff is 11 hours
     assert a.customer_lifetime_days == 131
     assert a.days_since_first_purchase == 131
-    assert a.max_days_between_orders == pytest.approx((dt.datetime(2024, 9, 9, 13) - dt.datetime(2024, 8, 1, 12)).total_seconds() / 86400)
+    assert a.max_days_between_orders == pytest.approx((dt.datetime(2024, 8, 1, 12) - dt.datetime(2024, 5, 1, 10)).total_seconds() / 86400)
     assert a.avg_days_between_orders == pytest.approx((dt.datetime(2024, 9, 9, 13) - dt.datetime(2024, 5, 1, 10)).total_seconds() / 86400 / 2)
     assert a.country == "France"
     assert a.cancellation_count == 1 and a.cancellation_rate == pytest.approx(0.25)

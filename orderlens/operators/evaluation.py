@@ -210,28 +210,35 @@ FROM features
 
 
 def future_revenue_distribution(multi: DataFrame) -> DataFrame:
-    """Per cutoff: zero share, centre, tail and top-1 %/5 % revenue concentration."""
+    """Per cutoff: zero share, centre, tail and top-1 %/5 % revenue concentration.
+
+    One ordering per cutoff (bucketed running totals by future revenue,
+    highest first) gives both the top-k revenue sums and the order statistics
+    the percentiles interpolate between; no per-cutoff sort of all customers
+    in one task and no per-value percentile buffer.
+    """
     y = F.col("future_revenue_90d")
     stats = multi.groupBy("cutoff").agg(
         F.count(F.lit(1)).alias("customers"),
         (F.count_if(y == 0) * 100.0 / F.count(F.lit(1))).alias("zero_pct"),
-        F.avg(y).alias("mean"),
-        F.percentile(y, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("p"),
-        F.max(y).alias("max"), F.sum(y).alias("total"))
-    # Rank within each cutoff by future revenue; only the top 5 % per cutoff
-    # is needed, so the group limit prunes rows before the shuffle.
-    counts = multi.groupBy("cutoff").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("cutoff").orderBy(y.desc(), F.col("customer_id").asc())
-    ranked = (multi.select("cutoff", "customer_id", "future_revenue_90d")
-              .join(F.broadcast(counts), "cutoff")
-              .withColumn("_r", F.row_number().over(w)))
-    tops = (ranked.where(F.col("_r") <= F.ceil(F.col("_n") * 0.05))
-            .groupBy("cutoff").agg(
-                F.sum(F.when(F.col("_r") <= F.ceil(F.col("_n") * 0.01), y)).alias("top1"),
-                F.sum(y).alias("top5")))
+        F.avg(y).alias("mean"), F.max(y).alias("max"), F.sum(y).alias("total"))
+    ranked = running_totals(multi.select("cutoff", "customer_id", "future_revenue_90d"), "future_revenue_90d",
+                            ["customer_id"], ["future_revenue_90d"], descending=True, group=["cutoff"])
+    # A handful of cutoffs: their counts are broadcast to every ranked row.
+    j = ranked.join(F.broadcast(stats.select("cutoff", "customers")), "cutoff")
+    asc_idx = F.col("customers") - F.col("row_pos")
+    cum = F.col("cum_future_revenue_90d")
+    aggs = [F.max(F.when(F.col("row_pos") <= F.ceil(F.col("customers") * 0.01), cum)).alias("top1"),
+            F.max(F.when(F.col("row_pos") <= F.ceil(F.col("customers") * 0.05), cum)).alias("top5")]
+    for name, q in (("median", 0.5), ("p95", 0.95), ("p99", 0.99)):
+        h = (F.col("customers") - 1) * q
+        lo_v = F.max(F.when(asc_idx == F.floor(h), y))
+        hi_v = F.max(F.when(asc_idx == F.ceil(h), y))
+        frac = F.max(h - F.floor(h))
+        aggs.append((lo_v + frac * (hi_v - lo_v)).alias(name))
+    tops = j.groupBy("cutoff").agg(*aggs)
     out = stats.join(tops, "cutoff", "left")
-    return out.select("cutoff", "customers", "zero_pct", "mean", F.col("p")[0].alias("median"),
-                      F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99"), "max", "total",
+    return out.select("cutoff", "customers", "zero_pct", "mean", "median", "p95", "p99", "max", "total",
                       pct(F.coalesce("top1", F.lit(0.0)), F.col("total")).alias("top1_share"),
                       pct(F.coalesce("top5", F.lit(0.0)), F.col("total")).alias("top5_share"))
 

@@ -69,3 +69,24 @@ def test_page(spark, small_dir):
     assert [r.position for r in p2] == [6, 7, 8, 9, 10]
     assert p1[-1].revenue_at_risk >= p2[0].revenue_at_risk
     assert p1[0].total == scores.count()
+
+
+def test_future_revenue_distribution_brute_force(spark, small_dir):
+    import math
+
+    import numpy as np
+    multi = jobs.build_multi_cutoff_features(spark, small_dir).collect()
+    rows = {r.cutoff: r for r in jobs.future_revenue_distribution(spark, small_dir).collect()}
+    for cutoff, r in rows.items():
+        ys = [m.future_revenue_90d for m in multi if m.cutoff == cutoff]
+        ys_desc = sorted(ys, reverse=True)
+        n = len(ys)
+        assert r.customers == n
+        assert r.median == pytest.approx(float(np.percentile(ys, 50)))
+        assert r.p95 == pytest.approx(float(np.percentile(ys, 95)))
+        assert r.p99 == pytest.approx(float(np.percentile(ys, 99)))
+        total = sum(ys)
+        k1, k5 = math.ceil(n * 0.01), math.ceil(n * 0.05)
+        if total:
+            assert r.top1_share == pytest.approx(sum(ys_desc[:k1]) / total * 100)
+            assert r.top5_share == pytest.approx(sum(ys_desc[:k5]) / total * 100)

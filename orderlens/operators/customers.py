@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import clamp, pct
+from orderlens.operators.ordering import exact_percentiles
 from orderlens.operators.scoring import with_scores
 
 SORTABLE = ["churn_probability", "revenue_at_risk", "predicted_future_value", "monetary",
@@ -212,12 +213,13 @@ def latest_customer_purchases(clean: DataFrame, n: int = 10) -> DataFrame:
 
 
 def segment_profile(scores: DataFrame) -> DataFrame:
-    per = scores.groupBy("segment_name").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.percentile("recency", 0.5).alias("median_recency"),
-        F.percentile("frequency", 0.5).alias("median_frequency"),
-        F.percentile("monetary", 0.5).alias("median_monetary"),
-        F.sum("monetary").alias("total_monetary"))
+    per = scores.groupBy("segment_name").agg(F.count(F.lit(1)).alias("customers"),
+                                             F.sum("monetary").alias("total_monetary"))
+    for c in ("recency", "frequency", "monetary"):
+        med = exact_percentiles(scores, c, [0.5], group=["segment_name"])
+        per = per.join(med.withColumnRenamed("p_0", f"median_{c}"), "segment_name", "left")
+    per = per.select("segment_name", "customers", "median_recency", "median_frequency", "median_monetary",
+                     "total_monetary")
     n = scores.agg(F.count(F.lit(1))).scalar()
     total = scores.agg(F.sum("monetary")).scalar()
     return per.select("*", pct(F.col("customers"), n).alias("customers_pct"),

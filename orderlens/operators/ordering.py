@@ -78,3 +78,33 @@ def value_rank_pct(df: DataFrame, key: str, col: str, out: str,
     table = ranked.select(col, ((F.col("_cum_eq") - F.col("_eq") + (F.col("_eq") + 1) / 2.0)
                                 / total).alias(out))
     return df.select(key, col).join(table, col, "left").select(key, out)
+
+
+def exact_percentiles(df: DataFrame, value: str, qs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
+    """Percentiles with linear interpolation between order statistics, per group.
+
+    Values are first counted per distinct value (ties collapse to one row),
+    ordered with bucketed running totals, and each percentile reads the one or
+    two order statistics it interpolates between. Memory per task is bounded by
+    the bucket size, not by the number of distinct values in a group. Output:
+    the group columns and `p_0`, `p_1`, ... in the order of `qs`.
+    """
+    group = list(group)
+    base = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = base.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_totals(counts, "_v", [], ["_c"], group=group, prefix="_cum")
+    if group:
+        sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
+        ranked = ranked.join(F.broadcast(sizes), group)
+    else:
+        ranked = ranked.withColumn("_n", counts.agg(F.sum("_c")).scalar())
+    first = F.col("_cum_c") - F.col("_c")
+    last = F.col("_cum_c") - 1
+    aggs = []
+    for i, q in enumerate(qs):
+        h = (F.col("_n") - 1) * float(q)
+        lo, hi = F.floor(h), F.ceil(h)
+        lo_v = F.max(F.when((first <= lo) & (lo <= last), F.col("_v")))
+        hi_v = F.max(F.when((first <= hi) & (hi <= last), F.col("_v")))
+        aggs.append((lo_v + F.max(h - lo) * (hi_v - lo_v)).alias(f"p_{i}"))
+    return ranked.groupBy(*group).agg(*aggs) if group else ranked.agg(*aggs)

@@ -19,6 +19,7 @@ from orderlens.operators import (approximate, cleaning, customers, evaluation, e
 from orderlens.functions.lineage import materialize
 from orderlens.plans import batch
 from orderlens.sources.tables import read_table
+from orderlens.streaming import customer_activity as activity_stream
 from orderlens.streaming.state import job_root
 
 
@@ -611,3 +612,22 @@ def nightly_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = customer_features(spark, data_dir)
     return scoring.customer_risk_explanation(feats, scoring.customer_risk_scores(feats))
+
+
+# ---- further operational views ---------------------------------------------
+
+def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.quarantined_upload_lines(*_upload_tables(spark, data_dir))
+
+
+def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_preview(*_upload_tables(spark, data_dir))
+
+
+def discount_request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expiry.quarantined_discount_requests(read_table(spark, data_dir, "discount_requests"),
+                                                current_stock(spark, data_dir))
+
+
+def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_stream.customer_activity(clean_lines(spark, data_dir))

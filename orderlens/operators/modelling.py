@@ -9,6 +9,8 @@ stratified split applies the same rate inside each churn class.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -31,6 +33,21 @@ SEGMENT_FEATURES = ["recency", "frequency", "monetary", "gross_revenue", "unique
 
 
 ROWS_PER_PARTITION = 100_000
+FIT_PARALLELISM = 4
+
+
+def fit_all(fn, items, workers: int = FIT_PARALLELISM) -> list:
+    """Run independent model fits concurrently from a small thread pool.
+
+    Spark schedules jobs from several driver threads at once (as its own
+    cross-validation does), so candidate models share the executors instead
+    of waiting for each other; results keep the order of `items`.
+    """
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
@@ -134,11 +151,14 @@ def train_churn_model(features: DataFrame, label: str = "churn_label"):
     """
     data = right_sized(features.fillna(0.0, FEATURE_COLUMNS))
     train, test = split(data)
-    models, parts = {}, []
-    for name in CHURN_MODELS:
-        models[name] = fit_classifier(name, train, label)
-        scored = predict_proba(models[name], test).cache()
-        parts.append(_metrics_row(name, scored, label).collect()[0])
+
+    def run(name):
+        model = fit_classifier(name, train, label)
+        return model, _metrics_row(name, predict_proba(model, test), label).collect()[0]
+
+    fitted = fit_all(run, CHURN_MODELS)
+    models = {name: f[0] for name, f in zip(CHURN_MODELS, fitted)}
+    parts = [f[1] for f in fitted]
     metrics = features.sparkSession.createDataFrame([tuple(r) for r in parts], CHURN_METRICS_SCHEMA)
     metrics = _mark_best(metrics, CHURN_MODELS, "roc_auc")
     best = metrics.where("is_best").first()["model"]
@@ -175,11 +195,15 @@ def predict_value(model, df: DataFrame) -> DataFrame:
 def train_spend_model(features: DataFrame, target: str = "future_revenue_90d"):
     data = right_sized(features.fillna(0.0, FEATURE_COLUMNS))
     train, test = split(data, seed=SEED)
-    models, parts = {}, []
-    for name in SPEND_MODELS:
-        models[name] = fit_regressor(name, train, target)
-        m = regression_metrics(predict_value(models[name], test), "pred", target).first()
-        parts.append((name, m["mae"], m["rmse"], m["r2"], m["n"]))
+
+    def run(name):
+        model = fit_regressor(name, train, target)
+        m = regression_metrics(predict_value(model, test), "pred", target).first()
+        return model, (name, m["mae"], m["rmse"], m["r2"], m["n"])
+
+    fitted = fit_all(run, SPEND_MODELS)
+    models = {name: f[0] for name, f in zip(SPEND_MODELS, fitted)}
+    parts = [f[1] for f in fitted]
     metrics = features.sparkSession.createDataFrame(parts, "model string, mae double, rmse double, r2 double, "
                                                            "test_rows long")
     metrics = _mark_best(metrics, SPEND_MODELS, "r2")
@@ -293,28 +317,31 @@ def _cut(multi: DataFrame, c) -> DataFrame:
 
 def churn_grid_search(multi: DataFrame, cutoffs) -> DataFrame:
     a, b = _cut(multi, cutoffs[0]), _cut(multi, cutoffs[1])
-    rows = []
-    for rounds, depth, step in GRID:
+    def run(cfg):
+        rounds, depth, step = cfg
         m = fit_classifier("gradient_boosting", a, gbt_params={"maxIter": rounds, "maxDepth": depth, "stepSize": step})
         auc = classifier_metrics(predict_proba(m, b), score="score", label="churn_label").first()["roc_auc"]
-        rows.append((rounds, depth, float(step), float(auc) if auc is not None else None))
+        return (rounds, depth, float(step), float(auc) if auc is not None else None)
+
+    rows = fit_all(run, GRID)
     best = sorted(range(len(rows)), key=lambda i: (-(rows[i][3] or float("-inf")), i))[0]
     out = [(r[0], r[1], r[2], r[3], i == best) for i, r in enumerate(rows)]
     return multi.sparkSession.createDataFrame(out, "rounds int, depth int, step double, roc_auc double, is_best boolean")
 
 
 def out_of_time_churn_evaluation(multi: DataFrame, cutoffs) -> DataFrame:
-    parts = []
     schemes = [("oot", _cut(multi, cutoffs[0]).unionByName(_cut(multi, cutoffs[1])), _cut(multi, cutoffs[2]))]
     for tag, c in zip(["cutoff_a", "cutoff_b", "cutoff_c"], cutoffs):
         tr, te = split(_cut(multi, c))
         schemes.append((tag, tr, te))
-    for tag, train, test in schemes:
-        for name in CHURN_MODELS:
-            model = fit_classifier(name, train)
-            m = classifier_metrics(predict_proba(model, test), score="score", label="churn_label").first()
-            parts.append((tag, name, m["roc_auc"], m["pr_auc"], m["f1"], m["brier"],
-                          m["tp"] + m["fp"] + m["tn"] + m["fn"]))
+
+    def run(job):
+        (tag, train, test), name = job
+        model = fit_classifier(name, train)
+        m = classifier_metrics(predict_proba(model, test), score="score", label="churn_label").first()
+        return (tag, name, m["roc_auc"], m["pr_auc"], m["f1"], m["brier"], m["tp"] + m["fp"] + m["tn"] + m["fn"])
+
+    parts = fit_all(run, [(sch, name) for sch in schemes for name in CHURN_MODELS])
     return multi.sparkSession.createDataFrame(
         parts, "scheme string, model string, roc_auc double, pr_auc double, f1 double, brier double, test_rows long")
 
@@ -347,7 +374,7 @@ def churn_calibration(multi: DataFrame, cutoffs, folds: int = 5) -> DataFrame:
 
 
 def revenue_formulation_audit(multi: DataFrame, cutoffs, target: str = "future_revenue_90d") -> DataFrame:
-    rows = []
+    jobs = []
     for c in cutoffs:
         train, test = split(_cut(multi, c))
         cap = train.agg(F.percentile(target, 0.99)).first()[0] or 0.0
@@ -356,11 +383,17 @@ def revenue_formulation_audit(multi: DataFrame, cutoffs, target: str = "future_r
         for form, (expr, back) in forms.items():
             tr = train.withColumn("_y", expr)
             for name in ["ridge", "huber", "random_forest", "gradient_boosting"]:
-                model = fit_regressor(name, tr, "_y")
-                pred = predict_value(model, test)
-                if back:
-                    pred = pred.withColumn("pred", F.greatest(F.expm1("pred"), F.lit(0.0)))
-                m = regression_metrics(pred, "pred", target).first()
-                rows.append((c, form, name, m["mae"], m["rmse"], m["r2"], m["n"]))
+                jobs.append((c, form, name, tr, test, back))
+
+    def run(job):
+        c, form, name, tr, test, back = job
+        model = fit_regressor(name, tr, "_y")
+        pred = predict_value(model, test)
+        if back:
+            pred = pred.withColumn("pred", F.greatest(F.expm1("pred"), F.lit(0.0)))
+        m = regression_metrics(pred, "pred", target).first()
+        return (c, form, name, m["mae"], m["rmse"], m["r2"], m["n"])
+
+    rows = fit_all(run, jobs)
     return multi.sparkSession.createDataFrame(
         rows, "cutoff timestamp_ntz, formulation string, model string, mae double, rmse double, r2 double, test_rows long")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import rules
+from orderlens.functions.lineage import materialize
 from orderlens.operators.evaluation import classifier_metrics, regression_metrics
 from orderlens.operators.features import FEATURE_COLUMNS
 
@@ -349,19 +350,25 @@ def out_of_time_churn_evaluation(multi: DataFrame, cutoffs) -> DataFrame:
 def churn_calibration(multi: DataFrame, cutoffs, folds: int = 5) -> DataFrame:
     train = _cut(multi, cutoffs[0]).unionByName(_cut(multi, cutoffs[1]))
     test = _cut(multi, cutoffs[2])
-    raw_model = fit_classifier("gradient_boosting", train)
-    raw = predict_proba(raw_model, test)
     tf = train.withColumn("_fold", F.pmod(F.xxhash64(F.col("customer_id"), F.col("cutoff").cast("string"),
                                                      F.lit(SEED)), F.lit(folds)))
-    cal = test.select("customer_id", "churn_label").withColumn("_sum", F.lit(0.0))
-    for k in range(folds):
+    margin = VectorAssembler(inputCols=["score"], outputCol="_m")
+
+    def run(k):
+        if k < 0:
+            return materialize(predict_proba(fit_classifier("gradient_boosting", train), test)
+                               .select("customer_id", "churn_label", "score"))
         fit_part, hold = tf.where(F.col("_fold") != k), tf.where(F.col("_fold") == k)
         m = fit_classifier("gradient_boosting", fit_part)
-        margin = VectorAssembler(inputCols=["score"], outputCol="_m")
-        hold_s = margin.transform(predict_proba(m, hold))
-        lr = LogisticRegression(featuresCol="_m", labelCol="churn_label", regParam=0.0).fit(hold_s)
-        test_s = margin.transform(predict_proba(m, test))
-        p = lr.transform(test_s).select("customer_id", vector_to_array("probability")[1].alias("_p"))
+        lr = LogisticRegression(featuresCol="_m", labelCol="churn_label", regParam=0.0).fit(
+            margin.transform(predict_proba(m, hold)))
+        scored = lr.transform(margin.transform(predict_proba(m, test)))
+        return materialize(scored.select("customer_id", vector_to_array("probability")[1].alias("_p")))
+
+    outputs = fit_all(run, [-1] + list(range(folds)))
+    raw = outputs[0]
+    cal = test.select("customer_id", "churn_label").withColumn("_sum", F.lit(0.0))
+    for p in outputs[1:]:
         cal = cal.join(p, "customer_id").select("customer_id", "churn_label", (F.col("_sum") + F.col("_p")).alias("_sum"))
     cal = cal.select("customer_id", "churn_label", (F.col("_sum") / folds).alias("score"))
     rows = []

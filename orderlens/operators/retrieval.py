@@ -45,6 +45,28 @@ def question_intent_tagging(questions: DataFrame) -> DataFrame:
                F.regexp_replace(F.col("_a"), ",", "").try_cast("double")).alias("amount"))
 
 
+QUESTION_INTENT_TAGGING_SQL = r"""
+WITH t AS (SELECT question_id, session_id, lower(trim(text)) AS t FROM assistant_questions),
+x AS (SELECT *, regexp_extract(t, '(\d+)\s*-?\s*days?', 1) AS day_n,
+             regexp_extract(t, 'customer\s*(?:id\s*)?[#:]?\s*(\d{4,})', 1) AS cust,
+             regexp_extract(t, '£?\s*(\d[\d,]*(?:\.\d+)?)', 1) AS amt,
+             contains(t, 'expir') AS expir FROM t),
+i AS (SELECT *, CASE WHEN expir AND day_n <> '' THEN 'expiring_within'
+                     WHEN expir AND (contains(t, 'week') OR contains(t, 'month')) THEN 'expiring_within'
+                     WHEN contains(t, 'expired') THEN 'expired'
+                     WHEN cust <> '' THEN 'customer_lookup'
+                     WHEN contains(t, 'spen') AND amt <> '' THEN 'spend_threshold'
+                     WHEN contains(t, 'top') AND (contains(t, 'spender') OR contains(t, 'customers')) THEN 'top_spenders'
+                     WHEN contains(t, 'risk') THEN 'high_risk' ELSE 'general' END AS intent FROM x)
+SELECT question_id, session_id, intent,
+       CASE WHEN intent = 'expiring_within' THEN
+            CAST(CASE WHEN day_n <> '' THEN day_n WHEN contains(t, 'week') THEN '7' ELSE '30' END AS INTEGER) END AS days,
+       CASE WHEN intent = 'customer_lookup' THEN TRY_CAST(cust AS BIGINT) END AS customer_id,
+       CASE WHEN intent = 'spend_threshold' THEN TRY_CAST(replace(amt, ',', '') AS DOUBLE) END AS amount
+FROM i
+"""
+
+
 def _calendar(products: DataFrame, order_col: str) -> DataFrame:
     """Per calendar day d: products (and their units, value) with expiry strictly before d."""
     per_day = products.groupBy(F.col(order_col).alias("d")).agg(

@@ -118,3 +118,9 @@ def test_customer_retrieval(spark, small_dir):
             assert r.rank <= 10
         else:
             assert str(t.customer_id) == r.customer_id
+
+
+def test_intent_matches_sql(spark, small_dir):
+    from tests.oracle import assert_same, duck
+    assert_same(jobs.question_intent_tagging(spark, small_dir), duck(small_dir),
+                retrieval.QUESTION_INTENT_TAGGING_SQL)

@@ -39,13 +39,13 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names=INPUTS) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
 
 
-def _record(spark, root, stage):
-    text = read_text_file(spark, f"{root}/_stages/{stage}.json")
+def _record(spark, root, stage, fingerprint):
+    text = read_text_file(spark, f"{root}/_stages/{stage}.{fingerprint[:16]}.json")
     return json.loads(text) if text else None
 
 
 def _mark(spark, root, stage, fingerprint, rows):
-    write_text_file(spark, f"{root}/_stages/{stage}.json",
+    write_text_file(spark, f"{root}/_stages/{stage}.{fingerprint[:16]}.json",
                     json.dumps({"fingerprint": fingerprint, "rows_out": int(rows)}))
 
 
@@ -90,7 +90,7 @@ def nightly_batch_refresh(spark: SparkSession, data_dir: str, root: str) -> Data
     report = []
 
     def run(stage, fn):
-        rec = _record(spark, root, stage)
+        rec = _record(spark, root, stage, fp)
         if rec and rec["fingerprint"] == fp:
             report.append((stage, STAGES.index(stage) + 1, "skipped", rec["rows_out"]))
             return
@@ -117,7 +117,7 @@ def nightly_batch_refresh(spark: SparkSession, data_dir: str, root: str) -> Data
         segs, _, _ = modelling.segment_customers(feats)
         for name, model in (("churn_model", cm[best_c]), ("spend_model", sm[best_s])):
             if not isinstance(model, float):
-                model.write().overwrite().save(f"{root}/models/{name}")
+                model.write().save(f"{root}/models/{name}/v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
         replace_table(spark, model_metadata(churn, spend), root, "model_metrics")
         replace_table(spark, modelling.scores_from_models(feats, cm[best_c], sm[best_s], segs), root, "model_scores")
         return t("model_metrics").count()

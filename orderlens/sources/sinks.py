@@ -1,5 +1,9 @@
 """Writers for job outputs: Parquet and CSV tables, JSON reports, and
-versioned table replacement so readers never see a half-written table."""
+versioned table replacement so readers never see a half-written table.
+
+No writer removes existing data: plain writes refuse an existing path, and
+replacing a table adds a new version folder plus a new pointer file.
+"""
 
 from __future__ import annotations
 
@@ -10,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write a (small) report DataFrame as JSON lines in one file."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.mode("errorifexists").json(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -33,9 +37,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (works on any store)."""
+    """Write a new small text file through the Hadoop file system (never replaces one)."""
     jvm, fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -64,24 +68,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _stamp() -> str:
+    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    _, fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                  if st.getPath().getName().startswith(prefix))
+
+
 def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
     """Replace table `name` under `root` without a window where it is missing.
 
     The data goes to a fresh version folder first; only after that write has
-    succeeded is the `_CURRENT` pointer switched to it. A failed run leaves the
-    previous version readable. Returns the new version's path.
+    succeeded is a new pointer file `_CURRENT.<stamp>` added naming it. Readers
+    follow the newest pointer. A failed run leaves the previous version
+    readable, and nothing already written is removed. Returns the new path.
     """
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    version = f"v={stamp}-{uuid.uuid4().hex[:8]}"
+    stamp = _stamp()
+    version = f"v={stamp}"
     target = f"{root.rstrip('/')}/{name}/{version}"
     df.write.mode("errorifexists").parquet(target)
-    write_text_file(spark, f"{root.rstrip('/')}/{name}/_CURRENT", version)
+    write_text_file(spark, f"{root.rstrip('/')}/{name}/_CURRENT.{stamp}", version)
     return target
 
 
 def read_current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the version of `name` that `_CURRENT` points at."""
-    version = read_text_file(spark, f"{root.rstrip('/')}/{name}/_CURRENT")
-    if version is None:
+    """Read the version of `name` that the newest pointer names."""
+    folder = f"{root.rstrip('/')}/{name}"
+    pointers = list_names(spark, folder, "_CURRENT.")
+    if not pointers:
         raise FileNotFoundError(f"table {name} has no current version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/{version.strip()}")
+    version = read_text_file(spark, f"{folder}/{pointers[-1]}")
+    return spark.read.parquet(f"{folder}/{version.strip()}")

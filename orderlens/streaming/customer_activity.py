@@ -8,8 +8,9 @@ purchase pairs; fold the deltas into the activity table. Late lines are
 applied whenever they arrive: nothing is dropped by event time.
 
 State lives in three tables under the job folder: the seen line keys and the
-seen purchase invoices (append-only, one folder per epoch) and the activity
-table (one version per epoch). The commit file makes a re-run epoch a no-op.
+seen purchase invoices (append-only, one folder per committed epoch) and the
+activity table (one version per epoch). Commit markers make a re-run epoch a
+no-op once committed, and an unfinished attempt is simply never read.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import deduplicated_lines, finish_lines
 from orderlens.sources.tables import RETAIL_LINES, table_path
-from orderlens.streaming.state import commit_epoch, committed_epoch, epoch_paths, job_root, stream_source
+from orderlens.functions.lineage import materialize
+from orderlens.streaming.state import (attempt_path, commit_epoch, committed_epoch, epoch_paths, job_root,
+                                       new_attempt, stream_source)
 
 ACTIVITY_SCHEMA = ("customer_id string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, orders long, "
                    "gross_revenue double, cancelled_lines long, last_line_at timestamp_ntz")
@@ -83,22 +86,24 @@ def _read_union(spark: SparkSession, paths: list[str], schema: str) -> DataFrame
 
 
 def process_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> None:
-    if epoch <= committed_epoch(spark, root):
-        return
     done = committed_epoch(spark, root)
+    if epoch <= done:
+        return
+    attempt = new_attempt()
     seen = _read_union(spark, epoch_paths(spark, root, "seen", done), "line_key string")
     known_inv = _read_union(spark, epoch_paths(spark, root, "invoices", done), "customer_id string, invoice string")
-    lines = _clean(batch).join(seen, "line_key", "left_anti").checkpoint()
+    lines = materialize(_clean(batch).join(seen, "line_key", "left_anti"))
     deltas, invoices = _deltas(lines)
-    new_inv = invoices.join(known_inv, ["customer_id", "invoice"], "left_anti").checkpoint()
+    new_inv = materialize(invoices.join(known_inv, ["customer_id", "invoice"], "left_anti"))
     new_orders = new_inv.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
-    old = (spark.read.parquet(f"{root}/activity/epoch={done}") if done >= 0
+    previous = epoch_paths(spark, root, "activity", done)
+    old = (spark.read.parquet(previous[-1]) if done >= 0 and previous
            else spark.createDataFrame([], ACTIVITY_SCHEMA))
     merged = _merge(old, deltas, new_orders)
-    merged.write.mode("overwrite").parquet(f"{root}/activity/epoch={epoch}")
-    lines.select("line_key").write.mode("overwrite").parquet(f"{root}/seen/epoch={epoch}")
-    new_inv.write.mode("overwrite").parquet(f"{root}/invoices/epoch={epoch}")
-    commit_epoch(spark, root, epoch)
+    merged.write.mode("errorifexists").parquet(attempt_path(root, "activity", epoch, attempt))
+    lines.select("line_key").write.mode("errorifexists").parquet(attempt_path(root, "seen", epoch, attempt))
+    new_inv.write.mode("errorifexists").parquet(attempt_path(root, "invoices", epoch, attempt))
+    commit_epoch(spark, root, epoch, attempt)
 
 
 def run_customer_activity_stream(spark: SparkSession, source_dir: str, root: str,
@@ -109,9 +114,10 @@ def run_customer_activity_stream(spark: SparkSession, source_dir: str, root: str
          .option("checkpointLocation", f"{root}/_stream").trigger(availableNow=True).start())
     q.awaitTermination()
     done = committed_epoch(spark, root)
-    if done < 0:
+    latest = epoch_paths(spark, root, "activity", done)
+    if done < 0 or not latest:
         return spark.createDataFrame([], ACTIVITY_SCHEMA)
-    return spark.read.parquet(f"{root}/activity/epoch={done}")
+    return spark.read.parquet(latest[-1])
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:

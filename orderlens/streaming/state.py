@@ -1,18 +1,20 @@
 """Shared folder handling and epoch commits for the streaming jobs.
 
-Each micro-batch writes its outputs into folders named by the batch (epoch)
-id and only then records the epoch in a commit file. A batch that is re-run
-after a stop overwrites its own epoch folders, and readers only see epochs up
-to the last commit, so a restart neither loses nor repeats work.
+Each micro-batch writes its outputs into new folders named by the batch
+(epoch) id and a fresh attempt id, and only then adds a commit marker
+`_commits/epoch=<N>` naming that attempt. A batch that is re-run after a stop
+writes a new attempt; readers only follow committed attempts, so a restart
+neither loses nor repeats work, and nothing already written is ever removed.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
-from orderlens.sources.sinks import path_exists, read_text_file, write_text_file
+from orderlens.sources.sinks import list_names, path_exists, read_text_file, write_text_file
 
 
 def job_root(spark: SparkSession, name: str) -> str:
@@ -30,18 +32,39 @@ def job_root(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed epochs and the attempt each one committed."""
+    out = {}
+    for name in list_names(spark, f"{root}/_commits", "epoch="):
+        out[int(name.split("=", 1)[1])] = read_text_file(spark, f"{root}/_commits/{name}").strip()
+    return out
+
+
 def committed_epoch(spark: SparkSession, root: str) -> int:
-    text = read_text_file(spark, f"{root}/_COMMITTED")
-    return int(text.strip()) if text else -1
+    done = committed_attempts(spark, root)
+    return max(done) if done else -1
+
+
+def commit_epoch(spark: SparkSession, root: str, epoch: int, attempt: str) -> None:
+    write_text_file(spark, f"{root}/_commits/epoch={int(epoch)}", attempt)
 
 
-def commit_epoch(spark: SparkSession, root: str, epoch: int) -> None:
-    write_text_file(spark, f"{root}/_COMMITTED", str(int(epoch)))
+def attempt_path(root: str, table: str, epoch: int, attempt: str) -> str:
+    return f"{root}/{table}/epoch={int(epoch)}/attempt={attempt}"
 
 
 def epoch_paths(spark: SparkSession, root: str, table: str, upto: int) -> list[str]:
-    return [f"{root}/{table}/epoch={e}" for e in range(upto + 1)
-            if path_exists(spark, f"{root}/{table}/epoch={e}")]
+    """Folders of `table` written by committed epochs up to `upto`."""
+    paths = []
+    for e, a in sorted(committed_attempts(spark, root).items()):
+        p = attempt_path(root, table, e, a)
+        if e <= upto and path_exists(spark, p):
+            paths.append(p)
+    return paths
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):

@@ -29,14 +29,14 @@ def test_session_bundle(spark, small_dir, scratch):
 
 
 def test_upsert_is_idempotent(spark, scratch):
-    path = f"{scratch}/ups-{uuid.uuid4().hex[:8]}"
+    root = f"{scratch}/ups-{uuid.uuid4().hex[:8]}"
     a = spark.createDataFrame([("A", 1, 5), ("B", 1, 7)], "k string, t int, v int")
     b = spark.createDataFrame([("A", 2, 6), ("B", 0, 9)], "k string, t int, v int")
-    exports.upsert_table(spark, a, path, "k", ["t"])
-    once = {r.k: r.v for r in exports.upsert_table(spark, b, path, "k", ["t"]).collect()}
-    twice = {r.k: r.v for r in exports.upsert_table(spark, b, path, "k", ["t"]).collect()}
-    assert once == twice == {"A": 6, "B": 7}
-    assert spark.read.parquet(path).where(F.col("k") == "A").count() == 1
+    exports.upsert_table(spark, a, root, "t", "k", ["t"])
+    once = {r.k: r.v for r in exports.upsert_table(spark, b, root, "t", "k", ["t"]).collect()}
+    twice = exports.upsert_table(spark, b, root, "t", "k", ["t"])
+    assert once == {r.k: r.v for r in twice.collect()} == {"A": 6, "B": 7}
+    assert twice.where(F.col("k") == "A").count() == 1
 
 
 def test_raw_csv_round_trip(spark, small_dir, scratch):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import clamp, pct
+from orderlens.operators.masterdata import MERGE_CUSTOMER_CONTACTS_SQL
 from orderlens.operators.ordering import exact_percentiles
 from orderlens.operators.scoring import with_scores
 
@@ -306,3 +307,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY invoice_dat
                  stock_code, quantity, price, description NULLS FIRST, country) AS rank FROM clean)
 WHERE rank <= 10
 """)
+
+
+def _customer_list_page_sql() -> str:
+    return with_scores(f"""
+WITH contacts AS ({MERGE_CUSTOMER_CONTACTS_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY revenue_at_risk DESC, customer_id) AS position FROM scores)
+SELECT position, r.customer_id, churn_probability, revenue_at_risk, predicted_future_value, monetary, recency,
+       frequency, risk_level, segment_name, c.contact_email AS email, (SELECT count(*) FROM scores) AS total,
+       CAST(ceil((SELECT count(*) FROM scores) / 20.0) AS BIGINT) AS total_pages
+FROM r LEFT JOIN contacts c ON CAST(c.customer_id AS VARCHAR) = r.customer_id
+WHERE position <= 20
+""")
+
+
+CUSTOMER_LIST_PAGE_SQL = _customer_list_page_sql()

@@ -21,6 +21,7 @@ def con(small_dir):
     ("merge_stock_counts", masterdata), ("merge_customer_contacts", masterdata),
     ("product_expiry_status", expiry), ("inventory_policy", inventory),
     ("campaign_history", retention), ("campaign_audience_totals", retention),
+    ("inventory_summary", inventory),
 ])
 def test_matches_sql(spark, small_dir, con, name, module):
     assert_same(getattr(jobs, name)(spark, small_dir), con, getattr(module, name.upper() + "_SQL"))

@@ -77,3 +77,8 @@ def test_demand_reports(spark, small_dir):
         assert (r.change_pct >= 40) if r.direction == "rising" else (r.change_pct <= -40)
     m = jobs.monitoring_summary(spark, small_dir).first()
     assert m.records > 0 and m.span_days >= 0
+
+
+def test_sku_shift_matches_sql(spark, small_dir):
+    from tests.oracle import assert_same, duck
+    assert_same(jobs.sku_demand_shift(spark, small_dir), duck(small_dir), drift.SKU_DEMAND_SHIFT_SQL)

@@ -269,3 +269,25 @@ SELECT p.stock_code, p.description, p.d AS days_remaining,
        coalesce(h.u, 0) AS historical_units, coalesce(h.r, 0.0) AS historical_revenue
 FROM picked p LEFT JOIN h USING (stock_code)
 """)
+
+
+EXPIRY_DASHBOARD_SQL = _with(EXPIRY_STATUS_CTE_SQL, """
+WITH s AS (SELECT d, units * unit_price AS stock_value, units * clearance_price AS clearance_value,
+                  CASE WHEN d < 0 THEN 'Expired' WHEN d <= 30 THEN 'Expiring Soon' ELSE 'Healthy' END AS st
+           FROM status),
+tl(bucket, lo, hi) AS (VALUES ('Expired (<0d)', -100000, -1), ('0–7 Days', 0, 7), ('8–14 Days', 8, 14),
+                              ('15–30 Days', 15, 30), ('31–60 Days', 31, 60), ('61–90 Days', 61, 90),
+                              ('90+ Days', 91, 100000)),
+pr(bucket, lo, hi) AS (VALUES ('Expired', -100000, -1), ('Within 7 Days', 0, 7), ('8–30 Days', 8, 30),
+                              ('31–60 Days', 31, 60), ('60+ Days', 61, 100000))
+SELECT 'kpi' AS section, 'tracked' AS bucket, CAST(NULL AS BIGINT) AS products, CAST(count(*) AS DOUBLE) AS amount FROM s
+UNION ALL SELECT 'kpi', 'expiring_30d', NULL, CAST(count(*) FILTER (WHERE d BETWEEN 0 AND 30) AS DOUBLE) FROM s
+UNION ALL SELECT 'kpi', 'expired', NULL, CAST(count(*) FILTER (WHERE d < 0) AS DOUBLE) FROM s
+UNION ALL SELECT 'kpi', 'value_at_risk', NULL, coalesce(sum(stock_value) FILTER (WHERE d <= 30), 0.0) FROM s
+UNION ALL SELECT 'kpi', 'clearance_value', NULL, coalesce(sum(clearance_value) FILTER (WHERE d <= 30), 0.0) FROM s
+UNION ALL SELECT 'timeline', tl.bucket, count(s.d), coalesce(sum(s.stock_value), 0.0)
+          FROM tl LEFT JOIN s ON s.d BETWEEN tl.lo AND tl.hi GROUP BY tl.bucket
+UNION ALL SELECT 'status', st, count(*), count(*) * 100.0 / (SELECT count(*) FROM s) FROM s GROUP BY st
+UNION ALL SELECT 'period', pr.bucket, count(s.d), coalesce(sum(s.stock_value), 0.0)
+          FROM pr LEFT JOIN s ON s.d BETWEEN pr.lo AND pr.hi GROUP BY pr.bucket
+""")

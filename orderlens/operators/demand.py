@@ -388,3 +388,21 @@ SELECT stock_code, day, units,
   CAST(day(day) AS INTEGER) AS day_of_month, lag(price) OVER w AS price_lag_1
 FROM series WINDOW w AS (PARTITION BY stock_code ORDER BY day)
 """)
+
+
+DEMAND_BASELINE_BACKTEST_SQL = _series_sql("""
+WITH lagged AS (SELECT stock_code, day, units, lag(units, 28) OVER w AS lag_28,
+                  avg(units) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS rm14,
+                  count(*) OVER (PARTITION BY stock_code) AS n_days
+           FROM series WINDOW w AS (PARTITION BY stock_code ORDER BY day)),
+r AS (SELECT *, count(*) OVER (PARTITION BY stock_code) AS n_rows,
+             row_number() OVER (PARTITION BY stock_code ORDER BY day DESC) AS from_end
+      FROM lagged WHERE lag_28 IS NOT NULL),
+e AS (SELECT *, least(30, floor(n_rows * 0.25)) AS v FROM r WHERE n_days >= 60 AND n_rows >= 35),
+val AS (SELECT * FROM e WHERE from_end <= v)
+SELECT stock_code, CAST(any_value(n_days) AS BIGINT) AS n_days, CAST(any_value(v) AS BIGINT) AS validation_days,
+       avg(abs(units - rm14)) AS mae, sqrt(avg((units - rm14) ^ 2)) AS rmse,
+       coalesce(avg(CASE WHEN abs(units) + abs(rm14) > 0
+                         THEN abs(units - rm14) / ((abs(units) + abs(rm14)) / 2) * 100 END), 0.0) AS smape
+FROM val GROUP BY stock_code
+""")

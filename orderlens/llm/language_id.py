@@ -167,14 +167,15 @@ def _temperature(scores: np.ndarray, truth: np.ndarray) -> float:
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on `labelled` (doc_id, text, lang); rows without text or lang are left out.
 
-    Raises ValueError when no labelled text is left.
+    Without any labelled text, every text with a letter is `und` with score 1.
     """
     known = labelled.select("doc_id", "text", F.col("lang").alias("language")).where(
         "text IS NOT NULL AND language IS NOT NULL")
     frequency = {r.feature: r.n for r in known.select("text").mapInArrow(
         _document_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect()}
     if not frequency.get(-1):
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel((UNDETERMINED,), np.ones(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32),
+                             np.zeros(1, np.float32), 1.0)
     idf = np.array([np.log((1 + frequency[-1]) / (1 + frequency[i])) + 1 for i in range(FEATURES)], np.float32)
 
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("doc_id"), "doc_id"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_id, secret_scan, sequence_packing, source_mixing
+from orderlens.llm import (embedding_links, language_id, quality, secret_scan, sequence_packing, shingle_join,
+                           source_mixing, web_archive)
+from orderlens.session import checkpoint_root
 from orderlens.sources.tables import table_path
 
 
@@ -46,3 +49,30 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return sequence_packing.pack_pieces(sequence_packing.token_pieces(_table(spark, data_dir, "documents"), path))
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of three-word shingles of every document, and the component of near copies it belongs to."""
+    return shingle_join.shingle_components(_table(spark, data_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links of every vector, its component and whether it is kept."""
+    return embedding_links.link_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to new WARC files in the shared checkpoint folder and list what they hold."""
+    folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    web_archive.write_archives(_table(spark, data_dir, "pages"), folder)
+    return web_archive.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is kept out of the fit."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality_model(docs.where(~held_out), _table(spark, data_dir, "labels"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

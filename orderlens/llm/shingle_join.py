@@ -6,7 +6,7 @@ three steps:
 
 1. *Families.* The range of shingle hashes is cut into parts, more parts than a
    linked pair can have differing shingles, so a linked pair agrees on a whole part. Sets
-   that agree on a part belong to one family.
+   that agree on a part belong to one family, unless counts of their shingles rule links out.
 2. *Trees.* The sets of a family, in order of size, become leaves of signature
    trees. A node holds the OR of the bitmaps below it and their range of sizes.
 3. *Dual traversal.* Two trees are walked together. A pair of nodes is dropped
@@ -38,6 +38,8 @@ PERCENT = 90
 WORDS = 3
 BLOCK = 1 << 20        # shingles in a block of a large family
 FANOUT = 16
+FEW = 5                # sets with a common key that are compared pair by pair
+SPREAD = 64
 BITS = 2048
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -83,9 +85,9 @@ def part_keys(shingles: np.ndarray, percent: int, classes: np.ndarray) -> np.nda
     """Keys of a set; two sets that link have a key in common.
 
     In a class whose linked pairs differ in at most `d` shingles the hash range
-    has half as many parts again as `d` + 1. A set takes its fullest `d` + 1 parts and all
-    that are as full as the last of them. Partners agree on one of the fullest parts of
-    either; the one with the higher limit names a part that the other takes too.
+    has half as many parts again as `d` + 1, and a set takes its fullest `d` + 1 parts, ties
+    by key. Partners agree on one of these parts of either; of the two such parts, the
+    one that comes first in that order is taken by both.
     """
     size = len(shingles)
     if not size:
@@ -102,26 +104,67 @@ def part_keys(shingles: np.ndarray, percent: int, classes: np.ndarray) -> np.nda
         sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))[edges]
         filled = np.diff(edges)
         key = mix((np.diff(sums) + np.uint64(kind)) * _STEP + np.arange(parts, dtype=np.uint64))
-        keys.append(key[filled >= np.partition(filled, parts - differ - 1)[parts - differ - 1]])
+        keys.append(key[np.lexsort((key, -filled))[:differ + 1]])
     return np.concatenate(keys).astype(np.int64)
 
 
-def _profiles(words: int, percent: int):
+def _profile(words: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(percent)
         for batch in batches:
             sizes = np.zeros(batch.num_rows, np.int64)
             sets = np.zeros(batch.num_rows, np.int64)
-            keys = []
+            spread = np.zeros((batch.num_rows, SPREAD), np.int16)
             for row, shingles in shingle_sets(batch.column("text"), words):
                 sizes[row], sets[row] = len(shingles), digest(shingles)
-                keys.append(part_keys(shingles, percent, classes))
+                where = (shingles % np.uint64(SPREAD)).astype(np.int64)
+                spread[row] = np.minimum(np.bincount(where, minlength=SPREAD), 32767)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(sets), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set", "keys"])
+                [batch.column("doc_id"), pa.array(sizes), pa.array(sets), pa.array(list(spread), pa.list_(pa.int16()))],
+                names=["doc_id", "n_shingles", "set", "spread"])
     return profile
 
 
+def _keys(words: int, percent: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = size_classes(percent)
+        for batch in batches:
+            found, sets, held = [], [], 0
+            for _, shingles in shingle_sets(batch.column("text"), words):
+                own = part_keys(shingles, percent, classes)
+                found.append(own)
+                sets.append(np.full(len(own), digest(shingles)))
+                held += len(own)
+                if held > 1 << 18:
+                    yield pa.RecordBatch.from_pydict({"key": np.concatenate(found), "set": np.concatenate(sets)})
+                    found, sets, held = [], [], 0
+            if held:
+                yield pa.RecordBatch.from_pydict({"key": np.concatenate(found), "set": np.concatenate(sets)})
+    return keys
+
+
+def _candidates(keyed: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets whose components are the families.
+
+    Up to `FEW` sets with a common key are compared pair by pair: they stay
+    apart when the counts of their shingles in `SPREAD` classes differ too much for a link.
+    More sets are all tied to the first of them.
+    """
+    key = Window.partitionBy("key")
+    shared = keyed.select("*", F.min("set").over(key).alias("low"), F.max("set").over(key).alias("high")).where("low < high")
+    place = shared.select("key", "set", "low", F.dense_rank().over(key.orderBy("set")).alias("place"))
+    first = F.collect_set(F.when(F.col("place") <= FEW + 1, F.col("set"))).over(key)
+    pairs = place.select("set", "low", first.alias("first")).select("set", F.explode(F.when(
+        F.size("first") <= FEW, F.filter("first", lambda o: o < F.col("set"))).otherwise(F.array("low"))).alias("other"),
+        (F.size("first") > FEW).alias("sure"))
+    pairs = pairs.where("set <> other").groupBy("set", "other").agg(F.max("sure").alias("sure"))
+    known = profile.where("n_shingles > 0").groupBy("set").agg(
+        F.min("n_shingles").alias("n"), F.min("spread").alias("spread"))
+    other = known.select(F.col("set").alias("other"), F.col("n").alias("n2"), F.col("spread").alias("spread2"))
+    differ = "aggregate(zip_with(spread, spread2, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)"
+    return pairs.join(known, "set").join(other, "other").where(
+        f"sure OR {100 + percent} * {differ} <= {100 - percent} * (n + n2)").select("set", "other")
+
+
 def _members(words: int):
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,10 +277,9 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, words: int = WOR
     text = docs.select("doc_id", "text")
     kind = text.schema["doc_id"].dataType.simpleString()
     profile = materialize(text.mapInArrow(
-        _profiles(words, percent), f"doc_id {kind}, n_shingles long, set long, keys array<long>"))
-    keyed = profile.select("set", F.explode("keys").alias("key"))
-    pivots = keyed.select("set", F.min("set").over(Window.partitionBy("key")).alias("pivot")).where("set <> pivot")
-    families = connected_components(pivots, "set", "pivot").select(
+        _profile(words), f"doc_id {kind}, n_shingles long, set long, spread array<smallint>"))
+    keyed = text.select("text").mapInArrow(_keys(words, percent), "key long, set long")
+    families = connected_components(_candidates(keyed, profile, percent), "set", "other").select(
         F.col("node").alias("set"), F.col("component").alias("family"))
     sample = profile.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     members = materialize(text.join(families.join(sample, "set"), "doc_id").select("family", "set", "text").mapInArrow(

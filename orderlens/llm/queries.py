@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (embedding_links, language_id, quality, secret_scan, sequence_packing, shingle_join,
+from orderlens.llm import (embedding_links, language_id, quality, repeat_removal, secret_scan, sequence_packing, shingle_join,
                            source_mixing, web_archive)
 from orderlens.session import checkpoint_root
 from orderlens.sources.tables import table_path
@@ -76,3 +76,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality_model(docs.where(~held_out), _table(spark, data_dir, "labels"))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has too."""
+    found = repeat_removal.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

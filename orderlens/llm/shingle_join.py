@@ -36,10 +36,10 @@ from orderlens.llm.components import connected_components
 
 PERCENT = 90
 WORDS = 3
-BLOCK = 1 << 20        # shingles in a block of a large family
+BLOCK = 1 << 22        # shingles in a block of a large family
 FANOUT = 16
-FEW = 5                # sets with a common key that are compared pair by pair
-SPREAD = 64
+FEW = 32                # sets with a common key that are compared pair by pair
+SPREAD = 256
 BITS = 2048
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -113,13 +113,13 @@ def _profile(words: int):
         for batch in batches:
             sizes = np.zeros(batch.num_rows, np.int64)
             sets = np.zeros(batch.num_rows, np.int64)
-            spread = np.zeros((batch.num_rows, SPREAD), np.int16)
+            spread = np.zeros((batch.num_rows, SPREAD), np.int8)
             for row, shingles in shingle_sets(batch.column("text"), words):
                 sizes[row], sets[row] = len(shingles), digest(shingles)
                 where = (shingles % np.uint64(SPREAD)).astype(np.int64)
-                spread[row] = np.minimum(np.bincount(where, minlength=SPREAD), 32767)
+                spread[row] = np.minimum(np.bincount(where, minlength=SPREAD), 127)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(sets), pa.array(list(spread), pa.list_(pa.int16()))],
+                [batch.column("doc_id"), pa.array(sizes), pa.array(sets), pa.array(list(spread), pa.list_(pa.int8()))],
                 names=["doc_id", "n_shingles", "set", "spread"])
     return profile
 
@@ -159,10 +159,14 @@ def _candidates(keyed: DataFrame, profile: DataFrame, percent: int) -> DataFrame
     pairs = pairs.where("set <> other").groupBy("set", "other").agg(F.max("sure").alias("sure"))
     known = profile.where("n_shingles > 0").groupBy("set").agg(
         F.min("n_shingles").alias("n"), F.min("spread").alias("spread"))
-    other = known.select(F.col("set").alias("other"), F.col("n").alias("n2"), F.col("spread").alias("spread2"))
+    mine, other = known.select("set", "n"), known.select(F.col("set").alias("other"), F.col("n").alias("n2"))
+    sized = pairs.join(mine, "set").join(other, "other").where(
+        f"sure OR (100 * n >= {percent} * n2 AND 100 * n2 >= {percent} * n)")
+    far = known.select(F.col("set").alias("other"), F.col("spread").alias("spread2"))
     differ = "aggregate(zip_with(spread, spread2, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)"
-    return pairs.join(known, "set").join(other, "other").where(
-        f"sure OR {100 + percent} * {differ} <= {100 - percent} * (n + n2)").select("set", "other")
+    spread = sized.where("NOT sure").join(known.select("set", "spread"), "set").join(far, "other").where(
+        f"{100 + percent} * {differ} <= {100 - percent} * (n + n2)")
+    return spread.select("set", "other").unionByName(sized.where("sure").select("set", "other"))
 
 
 def _members(words: int):
@@ -277,7 +281,7 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, words: int = WOR
     text = docs.select("doc_id", "text")
     kind = text.schema["doc_id"].dataType.simpleString()
     profile = materialize(text.mapInArrow(
-        _profile(words), f"doc_id {kind}, n_shingles long, set long, spread array<smallint>"))
+        _profile(words), f"doc_id {kind}, n_shingles long, set long, spread array<tinyint>"))
     keyed = text.select("text").mapInArrow(_keys(words, percent), "key long, set long")
     families = connected_components(_candidates(keyed, profile, percent), "set", "other").select(
         F.col("node").alias("set"), F.col("component").alias("family"))

@@ -178,9 +178,9 @@ def _members(words: int):
                 if digest(shingles) == wanted[row]:
                     rows.append(row)
                     found.append(shingles.tobytes())
-            kept = batch.select(["family", "set"]).take(pa.array(rows, pa.int64()))
+            kept = batch.select(["family", "set", "block", "pairs"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array([len(f) // 8 for f in found], pa.int64()),
-                                              pa.array(found, pa.binary())], names=["family", "set", "size", "shingles"])
+                                              pa.array(found, pa.binary())], names=["family", "set", "block", "pairs", "size", "shingles"])
     return members
 
 
@@ -285,20 +285,24 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, words: int = WOR
     keyed = text.select("text").mapInArrow(_keys(words, percent), "key long, set long")
     families = connected_components(_candidates(keyed, profile, percent), "set", "other").select(
         F.col("node").alias("set"), F.col("component").alias("family"))
-    sample = profile.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    members = materialize(text.join(families.join(sample, "set"), "doc_id").select("family", "set", "text").mapInArrow(
-        _members(words), "family long, set long, size long, shingles binary"))
+    sample = profile.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
+    members = families.join(sample, "set")
 
+    # Blocks are dealt out by size before any text is fetched.
     upto = Window.partitionBy("family").orderBy("size", "set").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = members.select("family", "set", "size", F.floor(
-        F.coalesce(F.sum("size").over(upto), F.lit(0)) / BLOCK).cast("int").alias("block"))
+    blocks = materialize(members.select("doc_id", "family", "set", "size", F.floor(
+        F.coalesce(F.sum("size").over(upto), F.lit(0)) / BLOCK).cast("int").alias("block")))
     ranges = blocks.groupBy("family", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     near = (ranges.alias("a").join(ranges.alias("b"), "family")
             .where(f"100 * a.high >= {percent} * b.low AND 100 * b.high >= {percent} * a.low")
             .select("family", F.col("a.block").alias("block"), F.least("a.block", "b.block").alias("first"),
                     F.greatest("a.block", "b.block").alias("second")))
-    dealt = (members.join(blocks.select("family", "set", "block").distinct(), ["family", "set"])
-             .join(near, ["family", "block"]))
+    pairs = blocks.join(near, ["family", "block"]).groupBy("doc_id", "family", "set", "block").agg(
+        F.collect_list(F.struct("first", "second")).alias("pairs"))
+    dealt = text.join(pairs, "doc_id").select("family", "set", "block", "pairs", "text").mapInArrow(
+        _members(words), "family long, set long, block int, pairs array<struct<first:int,second:int>>, "
+                         "size long, shingles binary").select("*", F.explode("pairs").alias("pair")).select(
+        "family", "set", "block", "pair.*", "size", "shingles")
     links = dealt.groupBy("family", "first", "second").applyInPandas(_compare(percent), "a long, b long")
     joined = connected_components(links, "a", "b").select(F.col("node").alias("set"), F.col("component").alias("root"))
 

@@ -182,7 +182,8 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, seed: int = SEED) -> Dat
     # The same partitioning by seed serves the contexts within it.
     ranked = lows.select("*", F.min("doc_id").over(Window.partitionBy("seed", "context")).alias("twin"))
     shared = materialize(ranked.select("seed", "context", "doc_id", "at", (F.col("twin") < F.col("doc_id")).alias("whole"),
-                                       (F.min("context").over(by_seed) < F.max("context").over(by_seed)).alias("mixed")))
+                                       (F.min("context").over(by_seed) < F.max("context").over(by_seed)).alias("mixed"))
+                         .where("whole OR mixed"))
     whole = shared.where("whole").select(
         "doc_id", F.greatest(F.col("at") - (least - seed), F.lit(0)).cast("long").alias("start"),
         (F.col("at") + least).cast("long").alias("stop"))

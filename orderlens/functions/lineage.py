@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from orderlens.session import checkpoint_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the session's checkpoint folder and continue from the written copy.
@@ -13,13 +15,10 @@ def materialize(df: DataFrame) -> DataFrame:
     instead of re-running the cleaning and aggregation that produced them, and
     a lost executor costs a re-read, not a recomputation from the raw lines.
     The folder is `spark.checkpoint.dir`, shared by all executors on a cluster.
-    When no checkpoint folder is configured the table is cached instead.
+    Without such a folder a job on a cluster fails at once.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df.persist()
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)

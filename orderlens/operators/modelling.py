@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import rules
 from orderlens.functions.lineage import materialize
 from orderlens.operators.evaluation import classifier_metrics, regression_metrics
+from orderlens.operators.ordering import running_totals
 from orderlens.operators.features import FEATURE_COLUMNS
 
 SEED = 42
@@ -69,11 +70,17 @@ def hash_bucket(key: str, seed: int = SEED, buckets: int = 10_000):
     return F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(int(seed))), F.lit(buckets))
 
 
-def split(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, key: str = "customer_id"):
-    """Repeatable hash split; with a label column present the rate holds inside each class."""
-    b = hash_bucket(key, seed)
-    is_test = b < int(test_share * 10_000)
-    tagged = df.withColumn("_test", is_test)
+def split(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, key: str = "customer_id",
+          label: str | None = None):
+    """Repeatable split by a hash of the key. With `label`, each of its classes gives `test_share` of its rows."""
+    if label is None:
+        tagged = df.withColumn("_test", hash_bucket(key, seed) < int(test_share * 10_000))
+    else:
+        hashed = df.withColumn("_h", F.xxhash64(F.col(key).cast("string"), F.lit(int(seed))).cast("double"))
+        ranked = running_totals(hashed, "_h", [key], [], group=[label])
+        sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+        tagged = ranked.join(sizes, label).withColumn("_test", F.col("row_pos") <= F.round(F.col("_n") * test_share))
+        tagged = tagged.select(*df.columns, "_test")
     return tagged.where(~F.col("_test")).drop("_test"), tagged.where(F.col("_test")).drop("_test")
 
 
@@ -151,7 +158,7 @@ def train_churn_model(features: DataFrame, label: str = "churn_label"):
     do not each recompute it from the raw lines.
     """
     data = right_sized(features.fillna(0.0, FEATURE_COLUMNS))
-    train, test = split(data)
+    train, test = split(data, label="churn_label")
 
     def run(name):
         model = fit_classifier(name, train, label)
@@ -333,7 +340,7 @@ def churn_grid_search(multi: DataFrame, cutoffs) -> DataFrame:
 def out_of_time_churn_evaluation(multi: DataFrame, cutoffs) -> DataFrame:
     schemes = [("oot", _cut(multi, cutoffs[0]).unionByName(_cut(multi, cutoffs[1])), _cut(multi, cutoffs[2]))]
     for tag, c in zip(["cutoff_a", "cutoff_b", "cutoff_c"], cutoffs):
-        tr, te = split(_cut(multi, c))
+        tr, te = split(_cut(multi, c), label="churn_label")
         schemes.append((tag, tr, te))
 
     def run(job):

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import norm_code, pct
-from orderlens.functions.joins import small_side
 from orderlens.operators.customers import page_rows
 from orderlens.operators.expiry import EXPIRY_STATUS_CTE_SQL
 from orderlens.operators.scoring import with_scores
@@ -31,7 +30,7 @@ def expiring_buyers(status: DataFrame, clean: DataFrame, stock_code: str | None
     expiring = status.where(F.col("status") == "Expiring Soon").select("stock_code")
     if stock_code:
         expiring = expiring.where(F.col("stock_code") == stock_code.strip().upper())
-    pairs = _purchase_pairs(clean).join(small_side(expiring), "stock_code", "left_semi")
+    pairs = _purchase_pairs(clean).join(expiring, "stock_code", "left_semi")
     return pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products_bought"))
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.joins import small_side
 
 MAX_ROWS = 25
 
@@ -33,7 +32,7 @@ def question_intent_tagging(questions: DataFrame) -> DataFrame:
               .when(t.contains("top") & (t.contains("spender") | t.contains("customers")), "top_spenders")
               .when(t.contains("risk"), "high_risk")
               .otherwise("general"))
-    days = (F.when(expir & (day_n != ""), day_n.cast("int"))
+    days = (F.when(expir & (day_n != ""), day_n.try_cast("int"))
             .when(expir & t.contains("week"), F.lit(7)).when(expir & t.contains("month"), F.lit(30)))
     tagged = questions.select("question_id", "session_id", intent.alias("intent"), days.alias("_d"),
                               cust.alias("_c"), amount.alias("_a"))
@@ -114,7 +113,7 @@ def retrieve_expiry_products(tagged: DataFrame, questions: DataFrame, stock: Dat
                     F.col("before_v").alias("v0"))
     c1 = cal.select(F.col("day").alias("d1"), F.col("before_n").alias("n1"), F.col("before_u").alias("u1"),
                     F.col("before_v").alias("v1"))
-    q = q.join(small_side(c0), "d0").join(small_side(c1), "d1")
+    q = q.join(c0, "d0").join(c1, "d1")
     expiring = F.col("intent") == "expiring_within"
     # expiring within N: products with asked <= exp <= asked + N; expired: exp < asked.
     first = F.when(expiring, F.col("n0") + 1).otherwise(total["n"] - F.col("n0") + 1)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,12 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stage tables.
 
     On a cluster this is `spark.checkpoint.dir`, a folder every executor can
-    reach. It must be set by whoever runs the job; a machine-local default
-    would break as soon as an executor on another host reads it back.
+    reach, and must be set by whoever runs the job: a machine-local folder
+    would break as soon as an executor on another host reads it back. Only in
+    local mode, where there is one process, a new temporary folder takes its place.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

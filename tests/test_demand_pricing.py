@@ -77,17 +77,17 @@ def test_forecast_on_synthetic_series(spark):
 
 
 def test_elasticity_recovers_beta(spark):
-    # Made-up price lines: five prices with demand following q = 1000 p^-1.5.
-    rng = np.random.default_rng(42)
+    # Order lines made for this test: demand follows 9000 p^-2.2 over four prices.
+    rng = np.random.default_rng(5)
     rows = []
-    for i in range(75):
-        p = [2.0, 2.5, 3.0, 3.5, 4.0][i % 5]
-        q = max(1, int(round(1000 * p ** -1.5 * math.exp(rng.normal(0, 0.1)))))
+    for i in range(120):
+        p = [4.0, 5.0, 6.0, 7.5][i // 3 % 4]
+        q = max(1, int(round(9000 * p ** -2.2 * math.exp(rng.normal(0, 0.05)))))
         d = dt.datetime(2024, 1, 1) + dt.timedelta(days=i)
         rows.append((f"I{i}", "ELASTIC", "x", q, d.strftime("%Y-%m-%d %H:%M:%S"), p, 1, "UK"))
-    for i in range(25):
+    for i in range(31):
         d = dt.datetime(2024, 1, 1) + dt.timedelta(days=i)
-        rows.append((f"F{i}", "FIXED", "x", 3, d.strftime("%Y-%m-%d %H:%M:%S"), 5.0, 1, "UK"))
+        rows.append((f"F{i}", "FIXED", "x", 8, d.strftime("%Y-%m-%d %H:%M:%S"), 5.0, 1, "UK"))
     raw = spark.createDataFrame(rows, "invoice string, stock_code string, description string, quantity int, "
                                       "invoice_date string, price double, customer_id long, country string")
     clean = cleaning.clean_transactions(raw)
@@ -98,22 +98,22 @@ def test_elasticity_recovers_beta(spark):
     assert len(el) == 1
     e = el[0]
     assert e.beta < -1 and e.p_value < 0.05 and e.ci_low < e.beta < e.ci_high and e.category == "Elastic"
-    assert e.beta == pytest.approx(-1.5, abs=0.15)
+    assert e.beta == pytest.approx(-2.2, abs=0.15)
 
 
 def test_optimizer_closed_form(spark):
-    # P 10, beta -2, 10 units a day (Q0 = 300 for 30 days), revenue objective:
-    # the optimum is 7.50, where 1.5 x Q0 sells for 3375.
-    series = _series(spark, [10] * 10, code="X")
-    raw = spark.createDataFrame([("1", "X", "x", 1, "2024-01-01 00:00:00", 10.0, 1, "UK")],
+    # Price 9, beta -3, 4 units a day: 120 in 30 days. Revenue p * 120 * (1 - 3 (p / 9 - 1))
+    # is highest at p = 6, where 240 units sell for 1440.
+    series = _series(spark, [4] * 10, code="X")
+    raw = spark.createDataFrame([("1", "X", "x", 1, "2024-01-01 00:00:00", 9.0, 1, "UK")],
                                 "invoice string, stock_code string, description string, quantity int, "
                                 "invoice_date string, price double, customer_id long, country string")
     clean = cleaning.clean_transactions(raw)
-    el = spark.createDataFrame([("X", -2.0, True)], "stock_code string, beta double, significant boolean")
+    el = spark.createDataFrame([("X", -3.0, True)], "stock_code string, beta double, significant boolean")
     r = pricing.price_optimization(clean, series, el).first()
-    assert r.optimal_price == pytest.approx(7.5) and r.optimal_revenue == pytest.approx(3375.0)
-    r2 = pricing.price_optimization(clean, series, el.withColumn("beta", F.lit(-0.1))).first()
-    assert r2.optimal_price == pytest.approx(15.0) and r2.at_boundary
+    assert r.optimal_price == pytest.approx(6.0) and r.optimal_revenue == pytest.approx(1440.0)
+    r2 = pricing.price_optimization(clean, series, el.withColumn("beta", F.lit(-0.2))).first()
+    assert r2.optimal_price == pytest.approx(13.5) and r2.at_boundary
 
 
 def test_pricing_jobs_run(spark, small_dir):

@@ -29,11 +29,11 @@ def _psi_numpy(b, c):
 
 
 def test_psi_identical_and_shifted(spark):
-    # Made-up samples: normal(50, 10) against itself and against normal(80, 10).
-    rng = np.random.default_rng(42)
-    b = rng.normal(50, 10, 1000)
+    # Waiting times drawn for this test; the second sample is three times as long.
+    rng = np.random.default_rng(8)
+    b = rng.exponential(4, 1500)
     same = drift.psi_table(_long(spark, b, b)).first().psi
-    shifted_c = rng.normal(80, 10, 1000)
+    shifted_c = rng.exponential(12, 700)
     shifted = drift.psi_table(_long(spark, b, shifted_c)).first().psi
     assert same < 0.05 and shifted > 0.25
     assert shifted == pytest.approx(_psi_numpy(b, shifted_c), rel=1e-6)
@@ -82,3 +82,14 @@ def test_demand_reports(spark, small_dir):
 def test_sku_shift_matches_sql(spark, small_dir):
     from tests.oracle import assert_same, duck
     assert_same(jobs.sku_demand_shift(spark, small_dir), duck(small_dir), drift.SKU_DEMAND_SHIFT_SQL)
+
+
+def test_psi_raises_only_empty_bins(spark):
+    # 50 000 even values against one current value in twenty thousand outside the first bin.
+    b, c = np.arange(50_000) % 10, np.append(np.zeros(19_999), 9)
+    assert drift.psi_table(_long(spark, b, c)).first().psi == pytest.approx(_psi_numpy(b, c), rel=1e-6)
+
+
+def test_drift_without_a_baseline(spark):
+    row = drift.ks_statistic(_long(spark, [], [1.0, 2.0]), "x").first()
+    assert row.ks_stat is None

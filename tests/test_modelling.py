@@ -52,3 +52,12 @@ def test_importance_and_pca(spark, small_dir):
     assert 0 < len(imp) <= 15 and all(r.importance >= 0 for r in imp)
     pca = jobs.rfm_pca_projection(spark, small_dir).first()
     assert pca.explained_1 >= pca.explained_2 and pca.explained_1 + pca.explained_2 <= 1.0000001
+
+
+def test_stratified_split_takes_the_same_share_of_each_class(spark):
+    from orderlens.operators import modelling
+
+    rows = [(i, int(i % 10 == 0)) for i in range(1000)]
+    train, test = modelling.split(spark.createDataFrame(rows, "customer_id long, churn_label int"), label="churn_label")
+    assert {r.churn_label: r["count"] for r in test.groupBy("churn_label").count().collect()} == {0: 180, 1: 20}
+    assert train.columns == ["customer_id", "churn_label"] and train.count() == 800

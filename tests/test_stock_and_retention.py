@@ -87,9 +87,9 @@ def test_clearance_small(spark):
 
 
 def test_policy_by_hand(spark):
-    pol = inventory.policy_columns(F.lit(300.0), F.lit(60), F.lit(9), F.lit(0.95), sigma=F.lit(4.0))
+    pol = inventory.policy_columns(F.lit(450.0), F.lit(90), F.lit(16), F.lit(0.98), sigma=F.lit(5.0))
     row = spark.range(1).select(*[v.alias(k) for k, v in pol.items()]).first()
-    assert row.safety_stock == 20 and row.reorder_point == 110 and row.order_qty == 260
+    assert row.safety_stock == 42 and row.reorder_point == 282 and row.order_qty == 402
     assert row.status == "Replenishment"
 
 

@@ -124,3 +124,18 @@ def test_intent_matches_sql(spark, small_dir):
     from tests.oracle import assert_same, duck
     assert_same(jobs.question_intent_tagging(spark, small_dir), duck(small_dir),
                 retrieval.QUESTION_INTENT_TAGGING_SQL)
+
+
+def test_numbers_out_of_range_do_not_end_the_job(spark):
+    # Made-up input: a day count and a quantity with far too many digits.
+    from orderlens.operators import retrieval, uploads
+
+    asked = spark.createDataFrame([(1, None, "expiring in 99999999999 days")], "question_id long, session_id string, text string")
+    row = retrieval.question_intent_tagging(asked).first()
+    assert row.intent == "expiring_within" and row.days is None
+    header = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    sessions = spark.createDataFrame([("s", None, "f.csv", "utf-8", header)],
+                                     "session_id string, uploaded_at timestamp, file_name string, encoding string, header array<string>")
+    lines = spark.createDataFrame([("s", 2, ["1", "A", "x", "9" * 20, "2024-01-01 00:00:00", "2.0", "7", "UK"])],
+                                  "session_id string, line_no int, fields array<string>")
+    assert uploads.validate_upload(sessions, lines).count() == 1

@@ -31,7 +31,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
-    mixed = source_mixing.mix_sources(_table(spark, data_dir, "documents"))
+    mixed = source_mixing.mix_sources(_table(spark, data_dir, "documents"), carry=("doc_id",))
     return mixed.select("row.doc_id", "size", F.col("source_size").cast("long").alias("source_size"), "target",
                         (F.col("size") * F.col("copies")).cast("long").alias("taken"))
 

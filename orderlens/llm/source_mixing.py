@@ -53,8 +53,8 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = 3,
-                seed: int = 7) -> DataFrame:
-    """Return one row per row of `docs`: `row` (all its columns), size, source_size, target, copies.
+                seed: int = 7, carry: Sequence[str] = ("*",)) -> DataFrame:
+    """Return one row per row of `docs`: `row` (its `carry` columns, all by default), size, source_size, target, copies.
 
     `docs` needs doc_id, text and source. `size` counts words; a null text has
     none. `copies` is how often the mix takes the document: at most
@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     each, and an empty table gives an empty result. The same input and seed
     give the same copies.
     """
-    row = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("source"),
+    row = docs.select(F.struct(*carry).alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("source"),
                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                       F.xxhash64("text").alias("content"))
     row = row.withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(PARTS)))

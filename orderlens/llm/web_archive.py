@@ -65,11 +65,17 @@ def _writer(folder: str, roll_bytes: int, date: str):
             store.move(pending, f"{root}/{name}")
             return pa.RecordBatch.from_pydict({"file": [name], "records": [records], "bytes": [size]})
 
+        linked, links = None, {}  # the page of the last link rows, and its digests stored with other pages
         for batch in batches:
             columns = [batch.column(c) for c in ("page_id", "url", "payload", "digest", "refers_to")]
             for i in range(batch.num_rows):
                 page_id, url, payload, digest, refers_to = (c[i].as_py() for c in columns)
-                member = _member(_record(page_id, url, payload, digest, refers_to, date))
+                if page_id != linked:
+                    linked, links = page_id, {}
+                if refers_to is not None:
+                    links[digest] = refers_to
+                    continue
+                member = _member(_record(page_id, url, payload, digest, links.get(digest), date))
                 if out is None:
                     out = store.open_output_stream(pending)
                 out.write(member)
@@ -95,12 +101,16 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
     store.create_dir(root, recursive=True)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    shared = rows.where(F.length("payload") >= least_bytes).groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
-    linked = rows.join(shared, "digest", "left").select(
-        "page_id", "url", "payload", "digest", F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("refers_to"))
+    digests = rows.where(F.length("payload") >= least_bytes).select("page_id", "digest")
+    shared = digests.groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "refers_to")
+    links = digests.join(shared, "digest").where("refers_to < page_id").distinct()
+    # Links travel as rows of their own, ahead of their page, so that payloads are shuffled only once.
+    records = rows.withColumn("refers_to", F.lit(None).cast(pages.schema["page_id"].dataType)).unionByName(
+        links, allowMissingColumns=True)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = linked.repartitionByRange(parts, "page_id").sortWithinPartitions("page_id")
+    ordered = records.repartitionByRange(parts, "page_id").sortWithinPartitions(
+        "page_id", F.col("refers_to").isNull(), "digest", "url")
     written = ordered.mapInArrow(_writer(folder, roll_bytes, date), "file string, records long, bytes long")
     written.write.mode("errorifexists").json(f"{folder}/manifest")
     return spark.read.schema("file string, records long, bytes long").json(f"{folder}/manifest")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import floor_days, fractional_days
+from orderlens.functions.lineage import materialize
 from orderlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
 
 DEFAULT_CUTOFF = dt.datetime(2024, 9, 10)
@@ -94,24 +95,20 @@ def _features(lines: DataFrame, horizon_days: int, with_targets: bool,
                          (op & (t <= recent_start)).alias("hp"))
     key = ["cutoff", *extra_keys, "customer_id"]
 
-    # 1. invoice level
-    inv = lines.groupBy(*key, "invoice").agg(
-        F.min(F.when(F.col("op"), t)).alias("inv_first"),
-        F.max(F.when(F.col("op"), t)).alias("inv_last"),
-        F.max(F.col("op").cast("int")).alias("is_order"),
-        F.max(F.col("rp").cast("int")).alias("is_recent_order"),
-        F.max(F.col("oc").cast("int")).alias("is_cancel"),
-        F.max(F.col("fp").cast("int")).alias("is_future_order"),
-        F.max(F.col("ob").cast("int")).alias("has_obs"),
-        F.sum(F.when(F.col("op"), F.col("revenue"))).alias("rev"),
-        F.sum(F.when(F.col("op"), F.col("quantity"))).alias("items"),
-        F.sum(F.when(F.col("rp"), F.col("revenue"))).alias("recent_rev"),
-        F.sum(F.when(F.col("hp"), F.col("revenue"))).alias("hist_rev"),
-        F.sum(F.when(F.col("oc"), F.col("revenue"))).alias("cancel_rev"),
-        F.sum(F.when(F.col("fp"), F.col("revenue"))).alias("future_rev"),
-        F.min(F.when(F.col("ob"), t)).alias("line_first"),
-        F.max(F.when(F.col("ob"), t)).alias("line_last"),
-    )
+    # 1. one stored row per invoice, product and country: all branches below read it, and the lines are read once
+    sums = {name: F.sum(F.when(F.col(flag), F.col(value))) for name, flag, value in (
+        ("rev", "op", "revenue"), ("items", "op", "quantity"), ("recent_rev", "rp", "revenue"),
+        ("hist_rev", "hp", "revenue"), ("cancel_rev", "oc", "revenue"), ("future_rev", "fp", "revenue"))}
+    flags = {"is_order": "op", "is_recent_order": "rp", "is_cancel": "oc", "is_future_order": "fp", "has_obs": "ob"}
+    parts = materialize(lines.groupBy(*key, "invoice", "stock_code", "country").agg(
+        F.min(F.when(F.col("op"), t)).alias("inv_first"), F.max(F.when(F.col("op"), t)).alias("inv_last"),
+        F.min(F.when(F.col("ob"), t)).alias("line_first"), F.max(F.when(F.col("ob"), t)).alias("line_last"),
+        F.count_if("op").alias("n_p"), F.count_if("ob").alias("n_all"),
+        *[F.max(F.col(flag).cast("int")).alias(name) for name, flag in flags.items()],
+        *[total.alias(name) for name, total in sums.items()]))
+    inv = parts.groupBy(*key, "invoice").agg(
+        *[F.min(c).alias(c) for c in ("inv_first", "line_first")],
+        *[F.max(c).alias(c) for c in ("inv_last", "line_last", *flags)], *[F.sum(c).alias(c) for c in sums])
 
     # 2. customer level
     cust = inv.groupBy(*key).agg(
@@ -134,13 +131,12 @@ def _features(lines: DataFrame, horizon_days: int, with_targets: bool,
     ).where(F.col("has_obs") == 1)
 
     # 3a. distinct purchased products
-    products = (lines.where("op").select(*key, "stock_code").distinct()
+    products = (parts.where("is_order = 1").select(*key, "stock_code").distinct()
                 .groupBy(*key).agg(F.count(F.lit(1)).alias("unique_products")))
 
     # 3b. commonest country of purchases, of all observed lines when none
-    country_counts = (lines.where("ob").groupBy(*key, "country")
-                      .agg(F.sum(F.col("op").cast("long")).alias("n_p"),
-                           F.count(F.lit(1)).alias("n_all")))
+    country_counts = parts.where("has_obs = 1").groupBy(*key, "country").agg(
+        F.sum("n_p").alias("n_p"), F.sum("n_all").alias("n_all"))
     country = country_counts.groupBy(*key).agg(
         F.min_by(F.when(F.col("n_p") > 0, F.col("country")),
                  F.when(F.col("n_p") > 0, F.struct(-F.col("n_p"), F.col("country")))).alias("c_p"),

@@ -80,25 +80,25 @@ def customer_risk_explanation(features: DataFrame, scores: DataFrame, top: int =
     """
     r, f = F.col("recency"), F.col("frequency")
     trend, cancel, prods = F.col("spend_trend"), F.col("cancellation_rate"), F.col("unique_products")
-    up, down = "Increases Churn Risk", "Protects Retention"
+    up, down = "raises risk", "lowers risk"
     drivers = F.array(
-        F.when(r > 90, _factor("Recency (Days Inactive)", F.format_string("%d days", r), up,
-                               F.format_string("No purchase for %d days, longer than a 90-day cycle.", r))),
-        F.when(f <= 2, _factor("Low Order Frequency", F.format_string("%d orders", f), up,
-                               F.format_string("Only %d order(s) so far.", f))),
-        F.when(trend < 0.2, _factor("Declining Spend Trend", F.format_string("Trend index: %s", trend), up,
-                                    F.lit("Spend in the last 90 days is well below earlier spend."))),
-        F.when(cancel > 0.15, _factor("Elevated Cancellation Rate", F.format_string("%.1f%%", cancel * 100), up,
-                                      F.lit("Many cancelled or returned orders."))))
+        F.when(r > 90, _factor("Long pause", F.format_string("%d days", r), up,
+                               F.format_string("The last order was %d days ago; 90 is the limit.", r))),
+        F.when(f <= 2, _factor("Few orders", F.format_string("%d orders", f), up,
+                               F.format_string("Has ordered %d time(s).", f))),
+        F.when(trend < 0.2, _factor("Falling spend", F.format_string("%s of earlier spend", trend), up,
+                                    F.lit("The last 90 days brought under a fifth of all earlier spend."))),
+        F.when(cancel > 0.15, _factor("Many cancellations", F.format_string("%.1f%%", cancel * 100), up,
+                                      F.lit("More than 15 % of the orders were cancelled or sent back."))))
     protective = F.array(
-        F.when(r <= 90, _factor("Recent Purchase Activity", F.format_string("%d days ago", r), down,
-                                F.format_string("Bought within the last %d days.", r))),
-        F.when(f >= 10, _factor("Historical Order Frequency", F.format_string("%d orders", f), down,
-                                F.format_string("Long purchase history of %d orders.", f))),
-        F.when(trend >= 0.2, _factor("Healthy Spend Velocity", F.format_string("Trend index: %s", trend), down,
-                                     F.lit("Recent spend keeps pace with or exceeds earlier spend."))),
-        F.when(prods >= 20, _factor("Product Variety Engagement", F.format_string("%d products", prods), down,
-                                    F.lit("Buys a wide range of products."))))
+        F.when(r <= 90, _factor("Bought lately", F.format_string("%d days ago", r), down,
+                                F.format_string("The last order is %d days old.", r))),
+        F.when(f >= 10, _factor("Regular buyer", F.format_string("%d orders", f), down,
+                                F.format_string("Came back for %d orders.", f))),
+        F.when(trend >= 0.2, _factor("Steady spend", F.format_string("%s of earlier spend", trend), down,
+                                     F.lit("The last 90 days brought a fifth of all earlier spend or more."))),
+        F.when(prods >= 20, _factor("Wide basket", F.format_string("%d products", prods), down,
+                                    F.lit("Has bought 20 or more different products."))))
     expl = features.select(
         "customer_id",
         F.slice(F.filter(drivers, lambda x: x.isNotNull()), 1, top).alias("top_risk_drivers"),

@@ -85,8 +85,8 @@ def test_risk_explanation_rules(spark):
                                    "customer_id string, churn_probability double, risk_level string")
     out = {r.customer_id: r for r in scoring.customer_risk_explanation(feats, scores).collect()}
     assert [d.feature_name for d in out["1"].top_risk_drivers] == [
-        "Recency (Days Inactive)", "Low Order Frequency", "Declining Spend Trend"]
+        "Long pause", "Few orders", "Falling spend"]
     assert out["1"].protective_factors == []
     assert [d.feature_name for d in out["2"].protective_factors] == [
-        "Recent Purchase Activity", "Historical Order Frequency", "Healthy Spend Velocity"]
+        "Bought lately", "Regular buyer", "Steady spend"]
     assert out["2"].top_risk_drivers == []

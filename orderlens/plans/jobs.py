@@ -8,8 +8,6 @@ write or explain it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approximate, cleaning, customers, evaluation, exploration, features,
@@ -344,8 +342,8 @@ def legacy_inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
-    policy, stock, clean, _ = _policy(spark, data_dir)
-    return inventory.inventory_what_if(policy, stock, clean)
+    policy, stock, clean, status = _policy(spark, data_dir)
+    return inventory.inventory_what_if(policy, stock, clean, status=status)
 
 
 def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +409,8 @@ def product_demand_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_driven_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, series, _, fc = _demand_inputs(spark, data_dir)
     rows = demand.product_demand_list(clean, series, fc, n=None)
-    return inventory.forecast_driven_inventory(rows, current_stock(spark, data_dir))
+    stock = current_stock(spark, data_dir)
+    return inventory.forecast_driven_inventory(rows, stock, expiry.product_expiry_status(stock, clean))
 
 
 # ---- pricing ---------------------------------------------------------------
@@ -589,10 +588,6 @@ def revenue_formulation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- serving tables and the nightly batch ---------------------------------
 
-def _run_root(spark: SparkSession, name: str) -> str:
-    return job_root(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = shared_clean(spark, data_dir)
     feats = features.build_customer_features(clean)
@@ -601,12 +596,12 @@ def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     segs, _, _ = modelling.segment_customers(feats)
     scores = modelling.scores_from_models(feats, cm[best_c], sm[best_s], segs)
     contacts = masterdata.merge_customer_contacts(read_table(spark, data_dir, "customer_contacts"), clean)
-    return batch.load_serving_tables(spark, _run_root(spark, "serving"), scores, feats, batch.model_metadata(churn, spend),
+    return batch.load_serving_tables(spark, job_root(spark, "serving", data_dir), scores, feats, batch.model_metadata(churn, spend),
                 current_stock(spark, data_dir), contacts)
 
 
 def nightly_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch.nightly_batch_refresh(spark, data_dir, _run_root(spark, "nightly"))
+    return batch.nightly_batch_refresh(spark, data_dir, job_root(spark, "nightly", data_dir))
 
 
 def customer_risk_explanation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ no-op once committed, and an unfinished attempt is simply never read.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,7 +120,7 @@ def run_customer_activity_stream(spark: SparkSession, source_dir: str, root: str
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = job_root(spark, f"customer_activity-{uuid.uuid4().hex[:12]}")
+    root = job_root(spark, "customer_activity", data_dir)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/_rdd")
     return run_customer_activity_stream(spark, table_path(data_dir, "retail_lines"), root)

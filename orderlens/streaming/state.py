@@ -9,27 +9,21 @@ neither loses nor repeats work, and nothing already written is ever removed.
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
+from orderlens.session import checkpoint_root
 from orderlens.sources.sinks import list_names, path_exists, read_text_file, write_text_file
 
 
-def job_root(spark: SparkSession, name: str) -> str:
-    """Folder for a streaming job: under spark.checkpoint.dir, which must be shared on a cluster.
+def job_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder where a job over `data_dir` keeps its state, under the session's shared checkpoint folder.
 
-    When the setting is absent and Spark runs in local mode (one machine, so a
-    local folder is visible to every task), a fresh temporary folder is used.
+    The same job over the same input path gets the same folder, so that it resumes where it stopped.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
-        root = tempfile.mkdtemp(prefix="orderlens-stream-")
-    return f"{root.rstrip('/')}/{name}"
+    return f"{checkpoint_root(spark)}/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def new_attempt() -> str:

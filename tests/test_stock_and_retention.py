@@ -120,3 +120,14 @@ def test_inventory_family(spark, small_dir):
                       "(rank between 25 and 34 and (expiry_days_remaining < -15 or expiry_days_remaining > -1)) or "
                       "(rank >= 35 and (expiry_days_remaining < 31 or expiry_days_remaining > 365))")
     assert bad.count() == 0
+
+
+def test_no_order_of_stock_that_outlasts_its_expiry(spark):
+    # 10 units sell a day and 60 are left: they last 6 days. Safety stock is ceil(1.645 * 4 * sqrt(7)) = 18.
+    codes = {"FIVE": 5, "SEVEN": 7, "PAST": -1, "UNKNOWN": None}
+    demand_list = spark.createDataFrame([(c, 300.0) for c in codes], "stock_code string, forecast_30d double")
+    stock = spark.createDataFrame([(c, 60, 7, 0.95) for c in codes],
+                                  "stock_code string, units_on_hand int, lead_time_days int, service_level double")
+    status = spark.createDataFrame(list(codes.items()), "stock_code string, days_remaining int")
+    rows = inventory.forecast_driven_inventory(demand_list, stock, status).collect()
+    assert {r.stock_code: r.order_qty for r in rows} == {"FIVE": 0, "SEVEN": 258, "PAST": 258, "UNKNOWN": 258}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import cleaning, uploads
 from orderlens.sources.tables import read_table
 from orderlens.streaming import customer_activity, upload_ingest
+from orderlens.streaming.state import committed_epoch, job_root
 
 
 def _split_files(spark, df, folder, parts=3):
@@ -60,3 +61,12 @@ def test_upload_stream_equals_batch(spark, small_dir, scratch):
     streamed = upload_ingest.run_upload_ingest(spark, sessions, flat, root, max_files_per_trigger=1)
     batch = uploads.typed_upload_lines(sessions, rows)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_activity_job_resumes_in_its_folder(spark, small_dir):
+    root = job_root(spark, "customer_activity", small_dir)
+    first = customer_activity.stream_customer_activity(spark, small_dir)
+    done = committed_epoch(spark, root)
+    again = customer_activity.stream_customer_activity(spark, small_dir)
+    assert done >= 0 and committed_epoch(spark, root) == done
+    assert first.exceptAll(again).isEmpty() and not again.isEmpty()

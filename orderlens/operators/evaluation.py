@@ -17,14 +17,9 @@ from orderlens.operators.ordering import running_totals, value_rank_pct
 from orderlens.operators.scoring import with_scores
 
 
-# Scores are compared at 12 decimal places, so two scores that differ only in
-# the last bits of floating-point arithmetic count as a tie.
-SCORE_DIGITS = 12
-
-
 def score_label_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     """One row per distinct score: positives and negatives at that score."""
-    return df.groupBy(F.round(F.col(score), SCORE_DIGITS).alias("s")).agg(
+    return df.groupBy(F.col(score).alias("s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"))
 
@@ -70,7 +65,7 @@ WITH c AS (SELECT count(*) FILTER (WHERE churn_probability >= 0.5 AND churn_labe
                   count(*) FILTER (WHERE churn_probability < 0.5 AND churn_label = 0) AS tn,
                   count(*) FILTER (WHERE churn_probability < 0.5 AND churn_label = 1) AS fn,
                   avg((churn_probability - churn_label) ^ 2) AS brier FROM scores),
-r AS (SELECT round(churn_probability, 12) AS s, churn_label FROM scores),
+r AS (SELECT churn_probability AS s, churn_label FROM scores),
 pairs AS (SELECT sum(CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0 END) AS w, count(*) AS n
           FROM r a JOIN r b ON a.churn_label = 1 AND b.churn_label = 0),
 per AS (SELECT s, sum(churn_label) AS pos, count(*) - sum(churn_label) AS neg FROM r GROUP BY 1),
@@ -212,30 +207,32 @@ FROM features
 def future_revenue_distribution(multi: DataFrame) -> DataFrame:
     """Per cutoff: zero share, centre, tail and top-1 %/5 % revenue concentration.
 
-    One ordering per cutoff (bucketed running totals by future revenue,
-    highest first) gives both the top-k revenue sums and the order statistics
-    the percentiles interpolate between; no per-cutoff sort of all customers
-    in one task and no per-value percentile buffer.
+    Customers are counted per revenue first, as most of them have none. One ordering of these
+    values per cutoff (bucketed running totals, highest first) gives both the
+    top-k revenue sums and the order statistics the percentiles interpolate between.
     """
     y = F.col("future_revenue_90d")
     stats = multi.groupBy("cutoff").agg(
         F.count(F.lit(1)).alias("customers"),
         (F.count_if(y == 0) * 100.0 / F.count(F.lit(1))).alias("zero_pct"),
         F.avg(y).alias("mean"), F.max(y).alias("max"), F.sum(y).alias("total"))
-    ranked = running_totals(multi.select("cutoff", "customer_id", "future_revenue_90d"), "future_revenue_90d",
-                            ["customer_id"], ["future_revenue_90d"], descending=True, group=["cutoff"])
+    values = multi.groupBy("cutoff", "future_revenue_90d").agg(F.count(F.lit(1)).alias("holders"), F.sum(y).alias("revenue"))
+    ranked = running_totals(values, "future_revenue_90d", [], ["holders", "revenue"], descending=True, group=["cutoff"])
     # A handful of cutoffs: their counts are broadcast to every ranked row.
     j = ranked.join(F.broadcast(stats.select("cutoff", "customers")), "cutoff")
-    asc_idx = F.col("customers") - F.col("row_pos")
-    cum = F.col("cum_future_revenue_90d")
-    aggs = [F.max(F.when(F.col("row_pos") <= F.ceil(F.col("customers") * 0.01), cum)).alias("top1"),
-            F.max(F.when(F.col("row_pos") <= F.ceil(F.col("customers") * 0.05), cum)).alias("top5")]
+
+    def at(position, value):
+        """`value` on the row that holds the customer at `position`, counted from the highest revenue."""
+        return F.max(F.when((F.col("cum_holders") - F.col("holders") < position) & (position <= F.col("cum_holders")), value))
+
+    aggs = []
+    for name, share in (("top1", 0.01), ("top5", 0.05)):
+        k = F.ceil(F.col("customers") * share)
+        aggs.append(at(k, F.col("cum_revenue") - (F.col("cum_holders") - k) * y).alias(name))
     for name, q in (("median", 0.5), ("p95", 0.95), ("p99", 0.99)):
         h = (F.col("customers") - 1) * q
-        lo_v = F.max(F.when(asc_idx == F.floor(h), y))
-        hi_v = F.max(F.when(asc_idx == F.ceil(h), y))
-        frac = F.max(h - F.floor(h))
-        aggs.append((lo_v + frac * (hi_v - lo_v)).alias(name))
+        lo_v, hi_v = at(F.col("customers") - F.floor(h), y), at(F.col("customers") - F.ceil(h), y)
+        aggs.append((lo_v + F.max(h - F.floor(h)) * (hi_v - lo_v)).alias(name))
     tops = j.groupBy("cutoff").agg(*aggs)
     out = stats.join(tops, "cutoff", "left")
     return out.select("cutoff", "customers", "zero_pct", "mean", "median", "p95", "p99", "max", "total",

@@ -129,9 +129,11 @@ def build_product_stock(clean: DataFrame, seed: int = 42) -> DataFrame:
     per = purchases.groupBy("stock_code").agg(
         F.count_distinct("invoice").alias("orders"),
         F.greatest(F.avg("price"), F.lit(MIN_UNIT_PRICE)).alias("unit_price"))
-    # Positions by orders come from bucketed running totals over the product table.
-    ranked = (running_totals(per, "orders", ["stock_code"], [], descending=True)
-              .withColumn("rank", (F.col("row_pos") - 1).cast("int")).drop("row_pos"))
+    # Many products share an order count: the first bytes of the code, as a fraction, spread them over the buckets.
+    start = F.conv(F.rpad(F.hex(F.substring(F.col("stock_code").cast("binary"), 1, 4)), 8, "0"), 16, 10)
+    per = per.withColumn("place", F.col("orders") - F.coalesce(start.cast("double"), F.lit(0.0)) / 2**32)
+    ranked = (running_totals(per, "place", ["stock_code"], [], descending=True)
+              .withColumn("rank", (F.col("row_pos") - 1).cast("int")).drop("row_pos", "place"))
     h = F.pmod(F.xxhash64(F.col("stock_code"), F.lit(int(seed))), F.lit(1 << 30))
     r = F.col("rank")
     days = (F.when(r <= 24, F.lit(1) + F.pmod(h, F.lit(28)))

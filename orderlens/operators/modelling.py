@@ -34,7 +34,7 @@ SPEND_MODELS = ["mean_baseline", "ridge", "huber", "random_forest", "gradient_bo
 SEGMENT_FEATURES = ["recency", "frequency", "monetary", "gross_revenue", "unique_products", "cancellation_rate"]
 
 
-ROWS_PER_PARTITION = 100_000
+MODEL_PARTITIONS = 4
 FIT_PARALLELISM = 4
 
 
@@ -52,18 +52,14 @@ def fit_all(fn, items, workers: int = FIT_PARALLELISM) -> list:
         return list(pool.map(fn, items))
 
 
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist a model input with about `rows_per_partition` rows per partition.
+def model_input(df: DataFrame, partitions: int | None = None, key: str = "customer_id") -> DataFrame:
+    """Persist the rows of a model, dealt by `key` over a fixed number of partitions.
 
-    Iterative learners run one Spark job per iteration over every partition;
-    a small customer table spread over many partitions pays the task overhead
-    on each of them, while a large one keeps one partition per 100 000 rows.
+    Trees sample by partition, so the layout must not depend on row counts. Set
+    `orderlens.model.partitions` in the session for large tables; the default suits a few million customers.
     """
-    n = df.count()
-    target = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    shaped = df.coalesce(target) if target < current else df
-    return shaped.persist()
+    n = partitions or int(df.sparkSession.conf.get("orderlens.model.partitions", str(MODEL_PARTITIONS)))
+    return df.repartition(n, key).sortWithinPartitions(key).persist()
 
 
 def hash_bucket(key: str, seed: int = SEED, buckets: int = 10_000):
@@ -157,7 +153,7 @@ def train_churn_model(features: DataFrame, label: str = "churn_label"):
     The feature table is persisted once so the candidates and their metrics
     do not each recompute it from the raw lines.
     """
-    data = right_sized(features.fillna(0.0, FEATURE_COLUMNS))
+    data = model_input(features.fillna(0.0, FEATURE_COLUMNS))
     train, test = split(data, label="churn_label")
 
     def run(name):
@@ -201,7 +197,7 @@ def predict_value(model, df: DataFrame) -> DataFrame:
 
 
 def train_spend_model(features: DataFrame, target: str = "future_revenue_90d"):
-    data = right_sized(features.fillna(0.0, FEATURE_COLUMNS))
+    data = model_input(features.fillna(0.0, FEATURE_COLUMNS))
     train, test = split(data, seed=SEED)
 
     def run(name):
@@ -221,7 +217,7 @@ def train_spend_model(features: DataFrame, target: str = "future_revenue_90d"):
 
 def segment_customers(features: DataFrame, k: int = 4, starts: int = 10):
     """k-means on the six scaled segmentation features, best of `starts` seeds, named by spend."""
-    data = right_sized(features.fillna(0.0, SEGMENT_FEATURES))
+    data = model_input(features.fillna(0.0, SEGMENT_FEATURES))
     pre = Pipeline(stages=[VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
                            StandardScaler(inputCol="_raw", outputCol="seg_vec", withMean=True, withStd=True)]).fit(data)
     scaled = pre.transform(data).cache()
@@ -285,7 +281,7 @@ def feature_importance_report(features: DataFrame, top: int = 15) -> DataFrame:
 
 
 def silhouette_sweep(features: DataFrame, ks=range(2, 9), starts: int = 10) -> DataFrame:
-    data = right_sized(features.fillna(0.0, SEGMENT_FEATURES))
+    data = model_input(features.fillna(0.0, SEGMENT_FEATURES))
     pre = Pipeline(stages=[VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
                            StandardScaler(inputCol="_raw", outputCol="seg_vec", withMean=True, withStd=True)]).fit(data)
     scaled = pre.transform(data).cache()
@@ -320,7 +316,7 @@ GRID = [(100, 3, 0.1), (200, 3, 0.05), (100, 5, 0.1), (300, 4, 0.03)]
 
 
 def _cut(multi: DataFrame, c) -> DataFrame:
-    return right_sized(multi.where(F.col("cutoff") == F.lit(c).cast("timestamp_ntz")).fillna(0.0, FEATURE_COLUMNS))
+    return model_input(multi.where(F.col("cutoff") == F.lit(c).cast("timestamp_ntz")).fillna(0.0, FEATURE_COLUMNS))
 
 
 def churn_grid_search(multi: DataFrame, cutoffs) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.lineage import materialize
+from orderlens.operators.ordering import running_totals
 
 MAX_ROWS = 25
 
@@ -92,10 +94,11 @@ def retrieve_expiry_products(tagged: DataFrame, questions: DataFrame, stock: Dat
                     F.when(F.col("units_on_hand") > 0, F.col("units_on_hand")).otherwise(0).cast("int").alias("units"),
                     F.coalesce("unit_price", F.lit(1.5)).alias("unit_price")))
     prod = prod.withColumn("stock_value", F.col("units") * F.col("unit_price"))
-    # Product positions in expiry order (a catalogue-sized table).
-    asc = Window.orderBy(F.col("exp").asc(), F.col("stock_value").desc(), F.col("stock_code").asc())
-    desc = Window.orderBy(F.col("exp").desc(), F.col("stock_value").desc(), F.col("stock_code").asc())
-    prod = prod.withColumn("pos_asc", F.row_number().over(asc)).withColumn("pos_desc", F.row_number().over(desc))
+    # Product positions in expiry order, from the first and from the last date; of a date, the highest value first.
+    prod = prod.withColumn("day", F.unix_date("exp")).withColumn("less", -F.col("stock_value"))
+    for name, descending in (("pos_asc", False), ("pos_desc", True)):
+        prod = running_totals(prod, "day", ["less", "stock_code"], [], descending).withColumnRenamed("row_pos", name)
+    prod = materialize(prod.drop("day", "less"))
     total = prod.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("units").alias("u"),
                               F.sum("stock_value").alias("v"))).scalar()
     cal = _calendar(prod, "exp")

@@ -77,7 +77,7 @@ def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
     """Lowest sizes of the classes; partners lie in the same or the next class."""
     lows = [1]
     while lows[-1] < most:
-        lows.append(max(lows[-1] + 1, lows[-1] * 3 // 2, -(-100 * lows[-1] // percent) + 1))
+        lows.append(max(lows[-1] * 2, -(-100 * lows[-1] // percent) + 1))
     return np.array(lows, np.int64)
 
 
@@ -85,9 +85,10 @@ def part_keys(shingles: np.ndarray, percent: int, classes: np.ndarray) -> np.nda
     """Keys of a set; two sets that link have a key in common.
 
     In a class whose linked pairs differ in at most `d` shingles the hash range
-    has half as many parts again as `d` + 1, and a set takes its fullest `d` + 1 parts, ties
-    by key. Partners agree on one of these parts of either; of the two such parts, the
-    one that comes first in that order is taken by both.
+    has half as many parts again as `d` + 1. A set of a size whose partners differ in at
+    most `e` shingles takes its fullest `e` + 1 parts, ties by key, so that partners agree on
+    one of them at least. Parts on which they agree have the same order in both sets, so
+    the first of these is taken by both. Full parts are rarely shared by unlike sets.
     """
     size = len(shingles)
     if not size:
@@ -97,14 +98,16 @@ def part_keys(shingles: np.ndarray, percent: int, classes: np.ndarray) -> np.nda
     for kind in (own, own + 1):
         if kind > own and 100 * size < percent * classes[kind]:
             break
-        differ = int(2 * (classes[kind + 1] - 1) * (100 - percent) // (100 + percent))
+        most = int(classes[kind + 1]) - 1
+        differ = 2 * most * (100 - percent) // (100 + percent)
+        own_differ = (size + min(100 * size // percent, most)) * (100 - percent) // (100 + percent)
         parts = differ + 1 + (differ + 1) // 2
         edges = np.searchsorted(shingles >> np.uint64(32), (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
                                 // np.uint64(parts))
         sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))[edges]
         filled = np.diff(edges)
         key = mix((np.diff(sums) + np.uint64(kind)) * _STEP + np.arange(parts, dtype=np.uint64))
-        keys.append(key[np.lexsort((key, -filled))[:differ + 1]])
+        keys.append(key[np.lexsort((key, -filled))[:own_differ + 1]])
     return np.concatenate(keys).astype(np.int64)
 
 

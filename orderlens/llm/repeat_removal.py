@@ -18,7 +18,6 @@ Together these cover every string of `least` bytes that starts in more than one
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,7 @@ from orderlens.llm.arrow_text import mix, slices, utf8_rows
 
 LEAST = 50
 SEED = 16
+RUN = 1 << 16            # suffixes sorted at once, unless more share their first bytes
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFFFF)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
@@ -65,6 +65,9 @@ def seeds(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _contexts(least: int, seed: int):
     before = least - seed
+    # Places in a context of windows of `seed` bytes that cover all of it, and a weight for each.
+    cover = np.append(np.arange(0, 2 * before, seed), 2 * before)
+    weights = mix(np.arange(1, len(cover) + 1, dtype=np.uint64)) | np.uint64(1)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,12 +79,12 @@ def _contexts(least: int, seed: int):
                     text = data[offsets[row]:offsets[row + 1]]
                     if len(text) < least:
                         continue
-                    hashes = window_hashes(_VALUES[text], seed)
-                    at = seeds(hashes, least - seed + 1)
                     # Beyond the ends of a text, zeros stand for missing bytes.
                     padded = np.concatenate([np.zeros(before, np.uint64), _VALUES[text], np.zeros(least, np.uint64)])
-                    sums = window_hashes(padded, before + least)[at]
-                    found.append(np.stack([hashes[at].astype(np.int64), sums.astype(np.int64),
+                    windows = window_hashes(padded, seed)
+                    at = seeds(windows[before:before + len(text) - seed + 1], least - seed + 1)
+                    sums = mix((windows[at[:, None] + cover] * weights).sum(axis=1, dtype=np.uint64))
+                    found.append(np.stack([windows[before + at].astype(np.int64), sums.astype(np.int64),
                                            np.full(len(at), ids[row], np.int64), at], axis=1))
                 rows = np.concatenate(found)
                 yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1]), pa.array(rows[:, 2]),
@@ -90,46 +93,73 @@ def _contexts(least: int, seed: int):
     return contexts
 
 
-def _common(a: bytes, b: bytes, least: int) -> int:
-    """Length of the common prefix, or 0 if it is under `least`."""
-    if a[:least] != b[:least]:
-        return 0
-    return next((i for i in range(least, min(len(a), len(b))) if a[i] != b[i]), min(len(a), len(b)))
+def _repeated_suffixes(texts: list[bytes], least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Suffixes whose first `least` bytes repeat, sorted, in runs of bounded size that no repeat crosses.
 
-
-def repeat_intervals(texts: list[bytes], least: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Maximal repeats of `least` or more bytes: their length and all occurrences (text, position).
-
-    Builds the suffix array with common-prefix lengths and scans its interval tree with a stack.
+    Yields text, position, the byte before and the length of the prefix shared with the next suffix.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    at = np.flatnonzero(ends[owner] - np.arange(len(data)) >= least)
+    if not len(at):
+        return
+    heads = window_hashes(_VALUES[data], least)[at]
+    order = np.argsort(heads, kind="stable")
+    heads, at = heads[order], at[order]
+    same = heads[1:] == heads[:-1]
+    repeats = np.append(False, same) | np.append(same, False)
+    heads, at = heads[repeats], at[repeats]
+    edges = np.append(np.flatnonzero(np.append(True, heads[1:] != heads[:-1])[:len(heads)]), len(heads))
+    tail = np.arange(least, max(sizes.max(), least + 1))
+    low = 0
+    while low < len(heads):
+        high = edges[max(np.searchsorted(edges, low + RUN, "right") - 1, np.searchsorted(edges, low, "right"))]
+        own, group = at[low:high], np.searchsorted(edges, np.arange(low, high), "right").astype(">u4")
+        # A suffix sorts by its head, then by the bytes that follow; 0 marks the end of a text.
+        follow = own[:, None] + tail
+        rest = np.where(follow < ends[owner[own]][:, None], data[np.minimum(follow, len(data) - 1)] + np.uint8(1), np.uint8(0))
+        keys = np.ascontiguousarray(np.concatenate([group.view(np.uint8).reshape(-1, 4), rest], axis=1))
+        order = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
+        own, keys = own[order], keys[order]
+        differ = keys[1:] != keys[:-1]
+        first = np.where(differ.any(axis=1), differ.argmax(axis=1), keys.shape[1]) - 4
+        shared = np.where(first < 0, 0, least + np.minimum(first, ends[owner[own[:-1]]] - own[:-1] - least))
+        start = own - (ends - sizes)[owner[own]]
+        yield owner[own], start, np.where(start > 0, data[own - 1].astype(np.int64), -1 - owner[own]), np.append(shared, 0)
+        low = high
+
+
+def repeat_intervals(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Maximal repeats of `least` or more bytes: their length, and text and position of all occurrences.
+
+    Scans the interval tree of the suffix array with common-prefix lengths with a stack.
     """
-    suffixes = sorted(((t, p) for t, text in enumerate(texts) for p in range(len(text) - least + 1)),
-                      key=lambda s: texts[s[0]][s[1]:])
-    common = [_common(texts[a][p:], texts[b][q:], least) for (a, p), (b, q) in pairwise(suffixes)]
-    before = [texts[t][p - 1] if p else -1 - t for t, p in suffixes]
-    stack: list[tuple[int, int]] = []  # open intervals: length of the common prefix, first suffix
-    for i, shared in enumerate([*common, 0] if suffixes else []):
-        first = i
-        while stack and stack[-1][0] > shared:
-            deep, first = stack.pop()
-            if len(set(before[first:i + 1])) > 1:
-                yield deep, suffixes[first:i + 1]
-        if shared >= least and (not stack or stack[-1][0] < shared):
-            stack.append((shared, first))
+    for owner, start, previous, common in _repeated_suffixes(texts, least):
+        before = previous.tolist()
+        stack: list[tuple[int, int]] = []  # open intervals: length of the common prefix, first suffix
+        for i, shared in enumerate(common.tolist()):
+            first = i
+            while stack and stack[-1][0] > shared:
+                deep, first = stack.pop()
+                if before[first] != before[i] or len(set(before[first:i + 1])) > 1:
+                    yield deep, owner[first:i + 1], start[first:i + 1]
+            if shared and (not stack or stack[-1][0] < shared):
+                stack.append((shared, first))
 
 
 def _covered(least: int):
     def covered(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, group in rows.groupby("seed", sort=False):
-            starts: dict[tuple[bytes, int], list[int]] = {}
-            for text, doc, start in zip(group["text"], group["doc_id"], group["start"]):
-                starts.setdefault((text, doc), []).append(start)
-            owners = list(starts)
-            for size, places in repeat_intervals([text for text, _ in owners], least):
-                lowest = min(owners[t][1] for t, _ in places)
-                found += [(owners[t][1], start + p, start + p + size) for t, p in places
-                          if owners[t][1] > lowest for start in starts[owners[t]]]
-        return pd.DataFrame(found, columns=["doc_id", "start", "stop"]).astype("int64").drop_duplicates()
+        docs, starts = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
+        found = [np.zeros((0, 3), np.int64)]
+        for size, texts, places in repeat_intervals(list(rows["text"]), least):
+            owners = docs[texts]
+            later = owners > owners.min()
+            if later.any():
+                start = starts[texts[later]] + places[later]
+                found.append(np.stack([owners[later], start, start + size], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["doc_id", "start", "stop"]).drop_duplicates()
     return covered
 
 
@@ -137,74 +167,79 @@ def _cut(least: int, seed: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids = batch.column("text"), batch.column("doc_id")
-            places = batch.column("open").to_pylist()
-            out = {"seed": [], "doc_id": [], "start": [], "text": []}
-            for row, opened in enumerate(places):
-                raw = (texts[row].as_py() or "").encode()
-                for item in opened or ():
-                    start = max(0, item["at"] - (least - seed))
-                    for key, value in zip(out, (item["seed"], ids[row].as_py(), start, raw[start:item["at"] + least])):
-                        out[key].append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(out["seed"], pa.int64()), pa.array(out["doc_id"], pa.int64()),
-                                              pa.array(out["start"], pa.int64()), pa.array(out["text"], pa.binary())],
-                                             names=list(out))
+            for row, places in enumerate(batch.column("open")):
+                if places.as_py():
+                    raw, at = texts[row].as_py().encode(), places.values.to_numpy()
+                    starts = np.maximum(at.astype(np.int64) - (least - seed), 0)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("seeds")[row].values, pa.array(np.full(len(at), ids[row].as_py(), np.int64)),
+                         pa.array(starts), pa.array([raw[a:b] for a, b in zip(starts, at + least)], pa.binary())],
+                        names=["seed", "doc_id", "start", "text"])
     return cut
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
-            raw, kept, end, removed, runs = (text.as_py() or "").encode(), [], 0, 0, 0
-            for start, stop in sorted((s["start"], min(s["stop"], len(raw))) for s in spans or ()):
-                if start > end or not runs:
-                    kept.append(raw[end:start])
-                    runs += 1
-                removed += max(0, stop - max(start, end))
-                end = max(end, stop)
-            kept = b"".join(kept) + raw[end:]
-            rows.append((len(raw), removed, runs, kept))
-        columns = list(zip(*rows)) or [[], [], [], []]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.binary())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-
-def repeated_spans(docs: DataFrame, least: int = LEAST, seed: int = SEED) -> DataFrame:
-    """Return (doc_id, start, stop): bytes covered by strings that also start in a smaller document.
-
-    `docs` has unique integer doc_id and text. Spans of a document may overlap.
+def _remove(least: int, seed: int):
+    def places(scalar: pa.Scalar) -> np.ndarray:
+        return scalar.values.to_numpy().astype(np.int64) if scalar.is_valid else np.zeros(0, np.int64)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, whole, starts, stops in zip(*(batch.column(c) for c in ("text", "whole", "starts", "stops"))):
+                raw, at = (text.as_py() or "").encode(), places(whole)
+                low = np.concatenate([np.maximum(at - (least - seed), 0), places(starts)])
+                high = np.minimum(np.concatenate([at + least, places(stops)]), len(raw))
+                order = np.argsort(low)
+                low, reach = low[order], np.maximum.accumulate(high[order])
+                first = np.flatnonzero(np.append(True, low[1:] > reach[:-1])) if len(low) else np.zeros(0, np.int64)
+                low, high = low[first], reach[np.append(first[1:], len(reach)) - 1] if len(first) else low
+                kept = b"".join(raw[a:b] for a, b in zip([0, *high.tolist()], [*low.tolist(), len(raw)]))
+                rows.append((len(raw), len(raw) - len(kept), len(low), kept))
+            columns = list(zip(*rows)) or [[], [], [], []]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.binary())],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    return remove
+
+
+def _shared_seeds(docs: DataFrame, least: int, seed: int) -> DataFrame:
+    """Seeds that decide something, one row per document.
+
+    `whole` lists places whose context a smaller document has too, `open` and
+    `seeds` those where another document has the seed in a different context.
     """
-    found = docs.mapInArrow(_contexts(least, seed), "seed long, context long, doc_id long, at int")
+    found = docs.where("doc_id IS NOT NULL").mapInArrow(_contexts(least, seed), "seed long, context long, doc_id long, at int")
     by_seed = Window.partitionBy("seed")
     lows = found.select("*", F.min("doc_id").over(by_seed).alias("low"), F.max("doc_id").over(by_seed).alias("high")).where(
         "low < high")
     # The same partitioning by seed serves the contexts within it.
     ranked = lows.select("*", F.min("doc_id").over(Window.partitionBy("seed", "context")).alias("twin"))
-    shared = materialize(ranked.select("seed", "context", "doc_id", "at", (F.col("twin") < F.col("doc_id")).alias("whole"),
-                                       (F.min("context").over(by_seed) < F.max("context").over(by_seed)).alias("mixed"))
-                         .where("whole OR mixed"))
-    whole = shared.where("whole").select(
-        "doc_id", F.greatest(F.col("at") - (least - seed), F.lit(0)).cast("long").alias("start"),
-        (F.col("at") + least).cast("long").alias("stop"))
-    opened = shared.where("mixed AND NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at")).alias("open"))
-    pieces = docs.join(opened, "doc_id").select("doc_id", "text", "open").mapInArrow(
-        _cut(least, seed), "seed long, doc_id long, start long, text binary")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
-    partial = pieces.groupBy(F.pmod("seed", F.lit(parts)).alias("part")).applyInPandas(
-        _covered(least), "doc_id long, start long, stop long")
-    return whole.unionByName(partial)
+    shared = ranked.select("seed", "doc_id", "at", (F.col("twin") < F.col("doc_id")).alias("same"),
+                           (F.min("context").over(by_seed) < F.max("context").over(by_seed)).alias("mixed"))
+    # Dealt out before they are listed: single rows take less room than many short lists.
+    rows = shared.where("same OR mixed").select("doc_id", "at", F.expr("if(same, null, seed)").alias("seed")).repartition("doc_id")
+    return rows.groupBy("doc_id").agg(F.collect_list(F.expr("if(seed IS NULL, at, null)")).alias("whole"),
+                                      F.collect_list(F.expr("if(seed IS NULL, null, at)")).alias("open"),
+                                      F.collect_list("seed").alias("seeds"))
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = LEAST, seed: int = SEED) -> DataFrame:
     """Return doc_id, n_bytes, n_removed, n_spans and kept (the bytes that stay) per row of `docs`.
 
     Every byte covered by a string of `least` bytes that also starts in a
     document with a smaller doc_id goes, judged on the texts as given.
-    Null and empty texts, and those shorter than `least`, stay as they are. doc_id must be unique.
+    Null and empty texts, and those shorter than `least`, stay as they are. doc_id must be
+    unique; a text without doc_id stays and takes nothing from others.
     """
     text = docs.select("doc_id", "text")
-    spans = repeated_spans(text, least)
-    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return text.join(listed, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    marks = materialize(_shared_seeds(text, least, seed))
+    # Both joins are left joins of the same columns, so that texts are shuffled once for the two.
+    pieces = text.join(marks.select("doc_id", "open", "seeds"), "doc_id", "left").mapInArrow(
+        _cut(least, seed), "seed long, doc_id long, start long, text binary")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
+    spans = pieces.groupBy(F.pmod("seed", F.lit(parts)).alias("part")).applyInPandas(
+        _covered(least), "doc_id long, start long, stop long")
+    listed = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    return text.join(marks.select("doc_id", "whole"), "doc_id", "left").join(listed, "doc_id", "left").select(
+        "doc_id", "text", "whole", "starts", "stops").mapInArrow(
+        _remove(least, seed), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -82,7 +82,8 @@ def test_removed_repeats_equal_brute_force(spark, texts):
 
 
 def test_maximal_repeats_list_all_occurrences():
-    found = dict(repeat_removal.repeat_intervals([b"xabcdey", b"zabcdew", b"qabcq"], 3))
+    found = {size: list(zip(texts.tolist(), places.tolist())) for size, texts, places in
+             repeat_removal.repeat_intervals([b"xabcdey", b"zabcdew", b"qabcq"], 3)}
     assert sorted(found) == [3, 5]
     assert sorted(found[5]) == [(0, 1), (1, 1)]
     assert sorted(found[3]) == [(0, 1), (1, 1), (2, 1)]

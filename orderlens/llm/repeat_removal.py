@@ -87,9 +87,10 @@ def _contexts(least: int, seed: int):
                     found.append(np.stack([windows[before + at].astype(np.int64), sums.astype(np.int64),
                                            np.full(len(at), ids[row], np.int64), at], axis=1))
                 rows = np.concatenate(found)
-                yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1]), pa.array(rows[:, 2]),
-                                                  pa.array(rows[:, 3].astype(np.int32))],
-                                                 names=["seed", "context", "doc_id", "at"])
+                # In this order the bytes that neighbouring rows share lie together, which compresses best.
+                yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1]),
+                                                  pa.array(rows[:, 3].astype(np.int32)), pa.array(rows[:, 2])],
+                                                 names=["seed", "context", "at", "doc_id"])
     return contexts
 
 
@@ -208,7 +209,7 @@ def _shared_seeds(docs: DataFrame, least: int, seed: int) -> DataFrame:
     `whole` lists places whose context a smaller document has too, `open` and
     `seeds` those where another document has the seed in a different context.
     """
-    found = docs.where("doc_id IS NOT NULL").mapInArrow(_contexts(least, seed), "seed long, context long, doc_id long, at int")
+    found = docs.where("doc_id IS NOT NULL").mapInArrow(_contexts(least, seed), "seed long, context long, at int, doc_id long")
     by_seed = Window.partitionBy("seed")
     lows = found.select("*", F.min("doc_id").over(by_seed).alias("low"), F.max("doc_id").over(by_seed).alias("high")).where(
         "low < high")

@@ -39,9 +39,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every document its place in sequences of 2048 tokens."""
+    """Give every piece of every document, with its token ids, its place in sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return sequence_packing.pack_pieces(sequence_packing.token_pieces(docs, path))
+    return sequence_packing.pack_pieces(sequence_packing.token_pieces(docs, path, with_ids=True))
 
 
 STAGES = [

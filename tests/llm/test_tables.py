@@ -86,6 +86,8 @@ def test_links_of_embeddings(spark):
 
 
 def test_pipeline_stages(spark, tokenizer, tmp_path):
+    from tokenizers import Tokenizer
+
     # Texts and the credential are made up for this test.
     text = " ".join(f"word{i}" for i in range(80))
     rows = [(0, text, "en", "a", 1), (1, text + " more", "en", "b", 1), (2, "12 34", "en", "a", 5), (3, None, None, None, 0),
@@ -101,4 +103,8 @@ def test_pipeline_stages(spark, tokenizer, tmp_path):
     folder = tmp_path / "data"
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         str(folder / "documents.parquet"))
-    assert "sequence_id" in corpus_pipeline.run(spark, str(folder)).columns
+    pieces = corpus_pipeline.run(spark, str(folder)).collect()
+    plain = Tokenizer.from_file(tokenizer)
+    want = {i: np.array([*plain.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for i, t in kept[2].items()}
+    assert {r.doc_id for r in pieces} <= set(want) and pieces
+    assert all(bytes(r.ids) == want[r.doc_id] and r.sequence_id == 0 for r in pieces)

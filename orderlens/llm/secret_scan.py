@@ -7,16 +7,18 @@ Three patterns give the base findings:
 - `hex`: 24 or more lower-case hexadecimal digits.
 
 A battery of tests adds `random` findings: tokens of 20 or more characters
-without white space. Each token gets the narrowest encoding that fits it
-(hexadecimal, base 32 or base 64). A secret passes for uniform noise in that
-encoding, so none of three statistics may be extreme: chi-squared against a
+without white space. Each token gets the narrowest encoding that fits it:
+hexadecimal, base 32 or letters and digits in either case, or base 64. A secret
+passes for uniform noise in that encoding, so none of three statistics may be extreme: chi-squared against a
 uniform alphabet, the number of runs in the lower and upper half of the
 alphabet, and the correlation of neighbouring symbols.
 
 Short tokens pass such tests by luck, so each also needs evidence against being
 ordinary writing. In words, a switch into capitals or digits is rare; the chance
 of at least as many switches as seen is bounded (Chernoff) and grows smaller
-with length. The Benjamini-Hochberg rule then picks the largest set of tokens in
+with length. Letters of a single case switch into digits only, too rarely to tell
+short keys from words. There the evidence is how much likelier the symbols are as
+noise than as writing with its usual letters. The Benjamini-Hochberg rule then picks the largest set of tokens in
 each class of encoding and length whose expected share of false finds stays
 under `FALSE_FINDS`. It counts the tokens of all texts.
 
@@ -43,9 +45,16 @@ EXTREME = 3.3        # standard errors; under 0.1 % of random tokens exceed it i
 BINS_PER_UNIT, MOST_BINS = 4, 400   # evidence is binned by quarters of a power of ten
 
 _SPANS = "array<struct<kind:int,start:int,stop:int,size:int>>"
-_HEX_ALPHABET = "0123456789abcdef"
-_B32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-_B64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+# Pattern and symbols in order, narrowest first; the last one takes every other token.
+_ENCODINGS = (("^[0-9]*$", _DIGITS), ("^([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdef"),
+              ("^[A-Z2-7]+$", _UPPER + "234567"), ("^[a-z2-7]+$", _LOWER + "234567"),
+              ("^[A-Z0-9]+$", _UPPER + _DIGITS), ("^[a-z0-9]+$", _LOWER + _DIGITS),
+              ("", _UPPER + _LOWER + _DIGITS + "+/"))
+_HEX, _SINGLE_CASE = 1, (2, 5)
+# Percent of the letters a to z in English, German, French and Spanish prose, on average.
+_LETTER_SHARES = (8.7, 1.4, 3.3, 4.7, 14.6, 1.4, 1.7, 3.1, 7.1, 0.35, 0.5, 4.5, 2.8, 7.6, 6.1, 1.9, 0.6, 6.6, 7.4, 6.8,
+                  4.3, 1.2, 1.1, 0.2, 0.8, 0.5)
 
 
 def _matches(text: str, pattern: str, kind: int, group: int = 0) -> Column:
@@ -71,26 +80,27 @@ def _matches(text: str, pattern: str, kind: int, group: int = 0) -> Column:
 
 def _tests(tokens: str) -> str:
     """SQL for the evidence of each token span: encoding, length class, bin, and whether it passes for noise."""
+    encoding = " ".join(f"WHEN t.raw RLIKE '{p}' THEN {i}" for i, (p, _) in enumerate(_ENCODINGS[:-1]))
+    alphabets = ", ".join(f"'{symbols}'" for _, symbols in _ENCODINGS)
     return f"""
-    transform(transform(transform(transform({tokens},
+    transform(transform(transform(transform(transform({tokens},
       t -> named_struct('start', t.start, 'stop', t.stop, 'raw', rtrim('=', substring(text, t.start + 1, t.size)))),
-      t -> named_struct('start', t.start, 'stop', t.stop, 'raw', t.raw, 'letters', split(t.raw, ''),
-        'base', CASE WHEN t.raw RLIKE '^[0-9]*$' THEN 10
-                     WHEN t.raw RLIKE '^([0-9a-f]+|[0-9A-F]+)$' THEN 16
-                     WHEN t.raw RLIKE '^[A-Z2-7]+$' THEN 32 ELSE 64 END)),
-      t -> named_struct('start', t.start, 'stop', t.stop, 'base', t.base, 'n', size(t.letters),
-        'codes', transform(t.letters, c -> CASE t.base
-            WHEN 16 THEN instr('{_HEX_ALPHABET}', lower(c)) WHEN 32 THEN instr('{_B32_ALPHABET}', c)
-            ELSE instr('{_B64_ALPHABET}', translate(c, '-_', '+/')) END - 1),
+      t -> named_struct('start', t.start, 'stop', t.stop, 'raw', t.raw,
+        'encoding', CASE {encoding} ELSE {len(_ENCODINGS) - 1} END)),
+      t -> named_struct('start', t.start, 'stop', t.stop, 'raw', t.raw, 'encoding', t.encoding,
+        'alphabet', array({alphabets})[t.encoding],
+        'letters', split(IF(t.encoding = {_HEX}, lower(t.raw), translate(t.raw, '-_', '+/')), ''))),
+      t -> named_struct('start', t.start, 'stop', t.stop, 'encoding', t.encoding, 'base', length(t.alphabet),
+        'n', size(t.letters), 'codes', transform(t.letters, c -> instr(t.alphabet, c) - 1),
         'switches', length(regexp_replace(t.raw, '(?<=[a-z0-9+/_-])[A-Z]|(?<=[A-Za-z+/_-])[0-9]', '**'))
                     - length(t.raw))),
-      t -> named_struct('start', t.start, 'stop', t.stop, 'base', t.base,
+      t -> named_struct('start', t.start, 'stop', t.stop, 'encoding', t.encoding,
         'band', cast(least(floor(log2(greatest(t.n, 1)) * 2), 40) AS int),
         'noise', t.base > 10 AND t.n >= 16
             AND ({_chi_squared('t.codes', 't.n', 't.base')}) <= {EXTREME}
             AND abs({_runs('t.codes', 't.n', 't.base')}) <= {EXTREME}
             AND abs({_serial('t.codes', 't.n', 't.base')}) <= {EXTREME},
-        'bin', {_evidence('t.switches', 't.n')}))"""
+        'bin', {_evidence('t.switches', 't.n', 't.encoding', 't.codes', 't.base')}))"""
 
 
 def _chi_squared(codes: str, n: str, base: str) -> str:
@@ -114,27 +124,43 @@ def _serial(codes: str, n: str, base: str) -> str:
     return f"{products} / (sqrt({n} - 1D) * ({base} * {base} - 1) / 12D)"
 
 
-def _evidence(switches: str, n: str) -> str:
-    """Bin of -log10 of the bound on the chance that ordinary writing has so many switches."""
+def _likelihood(codes: str, base: str) -> str:
+    """log10 of how much likelier the symbols are as noise than as writing of letters in one case, with some numbers.
+
+    Codes under 26 are letters. By Markov's inequality, the chance that writing reaches a ratio is at most its inverse.
+    A number goes on after each digit with even chance.
+    """
+    shares = ", ".join(f"{share / 100}D" for share in _LETTER_SHARES)
+    into_digit = f"IF({codes}[i - 1] < 26, {SWITCH_RATE}D, 0.5D)"
+    return (f"aggregate(sequence(1, size({codes}) - 1), 0D, (s, i) -> s - log10({base} * "
+            f"IF({codes}[i] < 26, (1 - {into_digit}) * array({shares})[{codes}[i]], {into_digit} / 10)))")
+
+
+def _evidence(switches: str, n: str, encoding: str, codes: str, base: str) -> str:
+    """Bin of -log10 of a bound on the chance that ordinary writing looks like this.
+
+    It is 0 without any switch and, where letters have both cases, without unusually many.
+    """
     share = f"least({switches} / cast({n} AS double), 0.999D)"
     bound = (f"{n} * ({share} * ln({share} / {SWITCH_RATE}) "
              f"+ (1 - {share}) * ln((1 - {share}) / {1 - SWITCH_RATE})) / ln(10D)")
-    return (f"CASE WHEN {switches} <= {SWITCH_RATE} * {n} THEN 0 "
-            f"ELSE cast(least(floor({bound} * {BINS_PER_UNIT}), {MOST_BINS}) AS int) END")
+    return (f"cast(greatest(least(floor({BINS_PER_UNIT} * CASE WHEN {switches} = 0 THEN 0D "
+            f"WHEN {encoding} BETWEEN {_SINGLE_CASE[0]} AND {_SINGLE_CASE[1]} THEN {_likelihood(codes, base)} "
+            f"WHEN {switches} <= {SWITCH_RATE} * {n} THEN 0D ELSE {bound} END), {MOST_BINS}), 0) AS int)")
 
 
 def _least_bins(findings: DataFrame) -> DataFrame:
     """The lowest bin of evidence to accept, per encoding and length class (Benjamini-Hochberg).
 
-    Tokens are counted per bin first: at most 4 encodings x 41 lengths x 401 bins are left.
+    Tokens are counted per bin first: at most 7 encodings x 41 lengths x 401 bins are left.
     """
     bins = (findings.select(F.explode("tested").alias("t"))
-            .groupBy("t.base", "t.band", "t.bin").agg(F.count(F.lit(1)).alias("n")))
-    listed = bins.groupBy("base", "band").agg(F.collect_list(F.struct("bin", "n")).alias("bins"))
+            .groupBy("t.encoding", "t.band", "t.bin").agg(F.count(F.lit(1)).alias("n")))
+    listed = bins.groupBy("encoding", "band").agg(F.collect_list(F.struct("bin", "n")).alias("bins"))
     rule = f"""array_min(transform(filter(bins, b -> b.bin > 0 AND
         power(10D, -b.bin / {BINS_PER_UNIT}D) * aggregate(bins, 0L, (s, x) -> s + x.n)
         <= {FALSE_FINDS} * aggregate(bins, 0L, (s, x) -> s + IF(x.bin >= b.bin, x.n, 0L))), b -> b.bin))"""
-    return listed.select("base", "band", F.expr(rule).alias("least")).where("least IS NOT NULL")
+    return listed.select("encoding", "band", F.expr(rule).alias("least")).where("least IS NOT NULL")
 
 
 def find_secrets(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -153,11 +179,11 @@ def find_secrets(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataF
     base = found.select("id", "text", "tokens",
                         F.expr("concat(filter(assign, m -> m.size >= 6), access, hex)").alias("base"))
     tested = materialize(base.select("id", "base", F.expr(_tests("tokens")).alias("tested")))
-    # Bounded: one row per encoding and length class, each with one integer, in a map of at most 164 entries.
+    # Bounded: one row per encoding and length class, each with one integer, in a map of at most 287 entries.
     least = _least_bins(tested).agg(F.map_from_entries(F.collect_list(
-        F.struct(F.struct("base", "band"), "least"))).alias("least"))
+        F.struct(F.struct("encoding", "band"), "least"))).alias("least"))
     added = F.expr("""transform(filter(tested, t -> t.noise
-            AND t.bin >= coalesce(try_element_at(least, struct(t.base, t.band)), 2147483647)
+            AND t.bin >= coalesce(try_element_at(least, struct(t.encoding, t.band)), 2147483647)
             AND NOT exists(base, b -> b.start < t.stop AND t.start < b.stop)),
         t -> struct(t.start AS start, 3 AS kind, t.stop AS stop))""")
     spans = F.array_sort(F.concat(F.expr("transform(base, b -> struct(b.start AS start, b.kind AS kind, b.stop AS stop))"),

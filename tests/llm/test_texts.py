@@ -105,6 +105,20 @@ def test_secrets_and_redaction(spark):
     assert clean[7] == rows[7]
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+                                      "abcdefghijklmnopqrstuvwxyz234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+def test_random_keys_of_one_case(spark, alphabet):
+    # Keys made up for this test by a seeded generator, and ordinary tokens of the same length.
+    draw = random.Random(6)
+    keys = ["".join(draw.choices(alphabet, k=n)) for n in (32, 48, 64) for _ in range(100)]
+    plain = ["annualreportofthenorthernbranch2024", "geschwindigkeitsbegrenzungen12und13", "invoicenumber202401310000123456789"]
+    plain = [t.upper() if alphabet[0] == "A" else t for t in plain]
+    rows = secret_scan.find_secrets(table(spark, [f"see {t} here" for t in keys + plain])).collect()
+    found = {r.doc_id for r in rows if [(s.kind, s.start) for s in r.spans] == [("random", 4)]}
+    assert all(len(found & set(range(low, low + 100))) >= 95 for low in (0, 100, 200))
+    assert not found & set(range(300, 303))
+
+
 def test_mix_reaches_targets(spark):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(0, 60) if i else None, ["a", "b", "c", None][i * i % 4 if i % 7 else 3])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +167,20 @@ def test_languages_and_quality_on_unseen_texts(spark):
     assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(100, 160))
 
 
+def test_long_texts_have_passages_of_the_same_size(monkeypatch):
+    draw = random.Random(8)
+    text = "".join("".join(draw.choices("abcdefghij", k=5)) + " " for _ in range(20_000))  # 200 passages of 100 words
+    column = pa.array([text, None, text[:6000], text[:60_000]])
+    (_, _, count, inputs), = quality.passages(column)
+    assert count.tolist() == [200, 1, 10, 100]
+    assert (inputs[:10] == inputs[201:211]).all()
+    model = quality.train([(inputs[:3], 1), (inputs[200:201], 0)])
+    whole = model.scores(column)
+    monkeypatch.setattr(quality, "RUN_BYTES", 7000)
+    assert len(list(quality.passages(column))) > 20
+    assert abs(model.scores(column) - whole).max() < 1e-6
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("false")
     assert shingle_join.shingle_components(none).isEmpty()

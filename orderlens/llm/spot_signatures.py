@@ -5,6 +5,10 @@ trimmings. Each is an anchor, as is the start of the text. The next two content
 words, other anchors left out, form a chain, and the hash of a chain is a signature. An edit
 changes only the signatures next to it.
 
+Other languages, tables and code have few of these words or none. In a long stretch
+without any, each word whose hash is the lowest among its neighbours starts a chain too,
+about every third, so that signatures cover all of any text.
+
 Sets are compared by Jaccard likeness. Their lengths alone bound it: texts whose
 sets lie in length partitions too far apart are told apart without an intersection.
 Everything is built-in column functions.
@@ -26,9 +30,23 @@ ANCHORS = (
 ).split()
 
 CHAIN = 2
+STRETCH = 32   # characters without an anchor, from which words are chosen by hash
 LEAST = 0.05
 
 
+def _low_chains(stretch: Column) -> Column:
+    """Chains from the words of a stretch whose hash no neighbour undercuts."""
+    words = F.transform(F.split(F.trim(stretch), " "), lambda w: F.struct(w.alias("word"), F.hash(w).alias("hash")))
+
+    def chosen(words: Column) -> Column:
+        low = lambda w, i: ((w["hash"] <= F.coalesce(F.get(words, i - 1)["hash"], w["hash"]))
+                            & (w["hash"] <= F.coalesce(F.get(words, i + 1)["hash"], w["hash"])))
+        return F.filter(F.transform(words, lambda w, i: F.when(
+            low(w, i), F.concat_ws(" ", w["word"], F.get(words, i + 1)["word"]))), lambda c: c.isNotNull())
+
+    return F.transform(F.array(words), chosen)[0]
+
+
 def signatures(text: Column) -> Column:
     """Sorted distinct signatures of a text, as integers.
 
@@ -40,8 +58,9 @@ def signatures(text: Column) -> Column:
 
     def chains(spots: Column) -> Column:
         after = lambda i: F.coalesce(F.get(spots, i), F.lit(""))
-        return F.transform(spots, lambda words, i: F.substring_index(
+        near = F.transform(spots, lambda words, i: F.substring_index(
             F.trim(F.concat(words, after(i + 1), after(i + 2))), " ", CHAIN))
+        return F.concat(near, F.flatten(F.transform(F.filter(spots, lambda s: F.length(s) > STRETCH), _low_chains)))
 
     found = F.transform(F.array(spots), lambda s: F.array_sort(F.array_distinct(F.transform(
         F.filter(chains(s), lambda c: c != ""), lambda c: F.hash(c)))))[0]

@@ -147,6 +147,17 @@ def test_fingerprints(spark):
     assert near[0, 1] == near[3, 4] == 1 and 0.5 < near[0, 2] < 1 and near[0, 6] == near[0, 3] == near[0, 5] == 0
 
 
+@pytest.mark.parametrize("letters, gap", [("bcdfghjkm", " "), ("бвгджзик", " "), ("山水火木金土日月", "，"), ("0123456789", " | ")])
+def test_fingerprints_cover_texts_without_common_words(spark, letters, gap):
+    draw = random.Random(9)
+    text = lambda count: gap.join("".join(draw.choices(letters, k=6)) for _ in range(count))
+    start, rest = text(2), text(300)
+    rows = [start + gap + rest, start + gap + rest[:len(rest) * 3 // 4] + gap + text(75), start + gap + text(300)]
+    a, b, c = (spot_signatures.signatures(F.lit(t)) for t in rows)
+    edited, other = spark.range(1).select(spot_signatures.likeness(a, b), spot_signatures.likeness(a, c)).first()
+    assert 0.5 < edited < 0.7 and other < 0.05
+
+
 def test_languages_and_quality_on_unseen_texts(spark):
     draw = random.Random(4)
     text = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(30))

@@ -320,8 +320,11 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = W
     """Keep the document with the smallest doc_id of every component; all columns stay.
 
     Documents without words stay. Rows that repeat both doc_id and text count once.
+    Documents whose doc_id is null are told apart by their text and come after all others.
     """
-    found = shingle_components(docs, percent, words)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    missing, content = F.col("doc_id").isNull(), F.xxhash64("text")
+    name = F.struct(missing.alias("missing"), F.col("doc_id").alias("id"), F.when(missing, content).otherwise(0).alias("content"))
+    found = shingle_components(docs.select(name.alias("doc_id"), "text"), percent, words)
+    kept = found.where("doc_id <=> component_id").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), name.alias("id"), content.alias("content"))
     return rows.join(kept, "id").dropDuplicates(["id", "content"]).select("row.*")

@@ -65,6 +65,16 @@ def test_shingle_components_equal_brute_force(spark, texts, percent, size):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(len(texts)) if low[i] == i}
 
 
+def test_near_duplicates_without_ids(spark):
+    draw = random.Random(7)
+    a, b, c = (words(draw, 200) for _ in range(3))
+    rows = [(5, a), (None, a + " more"), (None, b), (None, b + " more"), (None, c), (None, c), (None, None), (None, "!")]
+    kept = shingle_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 80, 5).collect()
+    found = [(r.doc_id, r.text) for r in kept]
+    assert len(found) == 5 and {(5, a), (None, c), (None, None), (None, "!")} < set(found)
+    assert sum((r.text or "").startswith(b) for r in kept) == 1
+
+
 def test_removed_repeats_equal_brute_force(spark, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):

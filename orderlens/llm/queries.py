@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (embedding_links, language_id, quality, repeat_removal, secret_scan, sequence_packing, shingle_join,
-                           source_mixing, web_archive)
+                           source_mixing, token_alignment, web_archive)
 from orderlens.session import checkpoint_root
 from orderlens.sources.tables import table_path
 
@@ -82,3 +82,13 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier one has too."""
     found = repeat_removal.remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokens(_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                                         f"{folder}/piece_bpe_32k.model")
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+                        "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))

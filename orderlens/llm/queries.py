@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (embedding_links, language_id, quality, repeat_removal, secret_scan, sequence_packing, shingle_join,
+from orderlens.llm import (embedding_links, language_id, merkle_manifest, quality, repeat_removal, secret_scan, sequence_packing, shingle_join,
                            source_mixing, token_alignment, web_archive)
 from orderlens.session import checkpoint_root
 from orderlens.sources.tables import table_path
@@ -92,3 +92,16 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
                         "n_best", "count_sum",
                         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, checked with copies of which every third has its text changed to lower case."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = F.col("text")
+    leaf = lambda text: merkle_manifest.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(F.translate(text, upper, upper.lower())))
+    rows = _table(spark, data_dir, "documents").select(F.col("lang").alias("tree"), F.col("doc_id").alias("key"),
+                                                       leaf(text).alias("leaf"), changed.alias("offered"))
+    return merkle_manifest.prove_rows(rows).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))

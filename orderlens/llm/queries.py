@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (embedding_links, language_id, merkle_manifest, quality, repeat_removal, secret_scan, sequence_packing, shingle_join,
-                           source_mixing, token_alignment, web_archive)
+from orderlens.llm import (embedding_links, language_id, merkle_manifest, quality, repeat_removal, repeated_lines,
+                           secret_scan, sequence_packing, shingle_join, source_mixing, token_alignment, web_archive)
 from orderlens.session import checkpoint_root
 from orderlens.sources.tables import table_path
 
@@ -105,3 +105,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return merkle_manifest.prove_rows(rows).select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that three documents or more share."""
+    found = repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,10 +9,14 @@ no query funnels customer rows through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import clamp, pct
+from orderlens.operators.features import with_features
+from orderlens.operators.listing import for_requests, with_positions
 from orderlens.operators.masterdata import MERGE_CUSTOMER_CONTACTS_SQL
 from orderlens.operators.ordering import exact_percentiles
 from orderlens.operators.scoring import with_scores
@@ -151,6 +155,90 @@ def page_rows(filtered: DataFrame, order_cols: list, page: int, limit: int) -> D
             .where(F.col("position") > upto - limit))
 
 
+def _list_filter(search: str | None = None, risk_level: str | None = None, segment: str | None = None) -> Column:
+    holds = F.lit(True)
+    if search:
+        holds &= F.lower("customer_id").contains(search.lower())
+    if risk_level:
+        holds &= F.col("risk_level") == risk_level
+    if segment:
+        holds &= F.col("segment_name") == segment
+    return holds
+
+
+# Pages that customer lists are asked for in daily use: by id, by risk, by segment, and far down the list.
+LIST_REQUESTS = (
+    {"search": "10", "limit": 10, "page": 2},
+    {"risk_level": "High Risk", "sort_by": "churn_probability", "order": "asc"},
+    {"segment": "Active Customers", "sort_by": "monetary", "limit": 100},
+    {"search": "1", "risk_level": "Medium Risk", "segment": "At-Risk VIP Customers", "sort_by": "recency", "order": "asc"},
+    {"sort_by": "country", "order": "asc", "page": 2},
+    {"risk_level": "high risk"},
+    {"sort_by": "frequency", "page": 1_000_000},
+)
+
+
+def customer_list_pages(scores: DataFrame, contacts: DataFrame, requests: Sequence[dict] = LIST_REQUESTS) -> DataFrame:
+    """The pages of several list requests, numbered from 1; each has the parameters of `customer_list_page`."""
+    filters, keys, pages = {}, {}, {}
+    for number, request in enumerate(requests, 1):
+        filters[number] = _list_filter(*[request.get(name) for name in ("search", "risk_level", "segment")])
+        column = F.col(request["sort_by"] if request.get("sort_by") in SORTABLE else "revenue_at_risk")
+        keys[number] = column if str(request.get("order", "desc")).lower() == "asc" else -column
+        pages[number] = max(1, int(request.get("page", 1))), min(100, max(1, int(request.get("limit", 20))))
+    listed = with_positions(for_requests(scores, filters), keys, "customer_id")
+    limit = F.coalesce(*[F.when(F.col("request") == n, F.lit(size)) for n, (_, size) in pages.items()])
+    wanted = F.coalesce(*[F.when(F.col("request") == n, F.lit(page).cast("long")) for n, (page, _) in pages.items()])
+    emails = contacts.select(F.col("customer_id").cast("string").alias("customer_id"), F.col("contact_email").alias("email"))
+    return (listed.where(F.ceil(F.col("position") / limit) == wanted).join(emails, "customer_id", "left")
+            .select("request", "position", "customer_id", "churn_probability", "revenue_at_risk", "predicted_future_value",
+                    "monetary", "recency", "frequency", "risk_level", "segment_name", "email", "total",
+                    F.ceil(F.col("total") / limit).cast("long").alias("total_pages")))
+
+
+def churn_composition(scores: DataFrame) -> DataFrame:
+    """Churned and retained customers per segment and overall; the segment with the highest mean risk is marked."""
+    rows = scores.rollup("segment_name").agg(
+        F.grouping("segment_name").alias("is_all"), F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("churn_label") == 1).alias("churned"), F.count_if(F.col("churn_label") == 0).alias("retained"),
+        F.avg("churn_probability").alias("avg_churn_probability")).where("customers > 0")
+    # One row per segment, so the ranking window is small.
+    first = F.row_number().over(Window.partitionBy("is_all").orderBy(F.desc("avg_churn_probability"), "segment_name")) == 1
+    return rows.select(
+        F.when(F.col("is_all") == 1, "All").otherwise(F.col("segment_name")).alias("segment_name"), "customers", "churned",
+        "retained", pct(F.col("churned"), F.col("customers")).alias("churned_pct"), "avg_churn_probability",
+        (first & (F.col("is_all") == 0)).alias("is_highest"))
+
+
+CHURN_COMPOSITION_SQL = with_scores("""
+WITH s AS (SELECT segment_name, count(*) AS customers, sum(churn_label)::BIGINT AS churned, avg(churn_probability) AS p
+           FROM scores GROUP BY ROLLUP (segment_name)),
+top AS (SELECT segment_name FROM s WHERE segment_name IS NOT NULL ORDER BY p DESC, segment_name LIMIT 1)
+SELECT coalesce(segment_name, 'All') AS segment_name, customers, churned, customers - churned AS retained,
+       churned * 100.0 / customers AS churned_pct, p AS avg_churn_probability,
+       coalesce(segment_name IN (SELECT segment_name FROM top), false) AS is_highest
+FROM s WHERE customers > 0
+""")
+
+
+def top_future_spenders(features: DataFrame, n: int = 10) -> DataFrame:
+    """The customers who spent most after the cutoff, next to their spend before it."""
+    total = features.agg(F.sum("future_revenue_90d")).scalar()
+    order = [F.desc("future_revenue_90d"), F.asc("customer_id")]
+    top = features.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "customer_id", "monetary",
+                      "recent_spend_90d", "future_revenue_90d", "churn_label",
+                      pct(F.col("future_revenue_90d"), total).alias("future_share_pct"))
+
+
+TOP_FUTURE_SPENDERS_SQL = with_features("""
+SELECT CAST(row_number() OVER (ORDER BY future_revenue_90d DESC, customer_id) AS INTEGER) AS rank, customer_id, monetary,
+       recent_spend_90d, future_revenue_90d, churn_label,
+       coalesce(future_revenue_90d * 100.0 / nullif(sum(future_revenue_90d) OVER (), 0), 0) AS future_share_pct
+FROM features QUALIFY rank <= 10
+""")
+
+
 def customer_list_page(scores: DataFrame, contacts: DataFrame | None = None, search: str | None = None,
                        risk_level: str | None = None, segment: str | None = None,
                        sort_by: str = "revenue_at_risk", order: str = "desc", page: int = 1,
@@ -158,13 +246,7 @@ def customer_list_page(scores: DataFrame, contacts: DataFrame | None = None, sea
     """One page of scored customers with filters, a whitelisted sort and contact e-mail."""
     limit = min(100, max(1, int(limit)))
     sort_by = sort_by if sort_by in SORTABLE else "revenue_at_risk"
-    f = scores
-    if search:
-        f = f.where(F.lower(F.col("customer_id")).contains(search.lower()))
-    if risk_level:
-        f = f.where(F.col("risk_level") == risk_level)
-    if segment:
-        f = f.where(F.col("segment_name") == segment)
+    f = scores.where(_list_filter(search, risk_level, segment))
     key = F.col(sort_by).asc() if str(order).lower() == "asc" else F.col(sort_by).desc()
     rows = page_rows(f, [key, F.col("customer_id").asc()], page, limit)
     total = f.agg(F.count(F.lit(1))).scalar()

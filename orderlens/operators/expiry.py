@@ -5,13 +5,16 @@ staff discount requests applied in time order, and shelf labels."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import rules
 from orderlens.functions.columns import norm_code
+from orderlens.functions.lineage import materialize
 from orderlens.operators.cleaning import with_clean
+from orderlens.operators.listing import for_requests, with_positions
 from orderlens.operators.masterdata import MIN_UNIT_PRICE, product_unit_prices
 from orderlens.operators.ordering import running_totals
 
@@ -88,33 +91,65 @@ def expiry_dashboard(status: DataFrame) -> DataFrame:
 PERIODS = {"all": None, "expired": -1, "7": 7, "30": 30, "60": 60, "90": 90}
 
 
+def _list_filter(period: str | None = None, status: str | None = None, search: str | None = None) -> Column:
+    d = F.col("days_remaining")
+    key = str(period).lower().replace(" days", "").replace("d", "") if period else "all"
+    holds = F.lit(True)
+    if key in ("expire", "expired"):
+        holds &= d < 0
+    elif PERIODS.get(key) is not None:
+        holds &= (d >= 0) & (d <= PERIODS[key])
+    if status:
+        holds &= F.col("status") == status
+    if search:
+        s = search.lower()
+        holds &= F.lower("stock_code").contains(s) | F.lower(F.coalesce("description", F.lit(""))).contains(s)
+    return holds
+
+
+def _sales(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """Units and revenue of all lines of these products that are not cancelled; `codes` are few."""
+    return (clean.where(~F.col("is_cancelled")).withColumn("stock_code", norm_code("stock_code"))
+            .join(F.broadcast(codes), "stock_code", "left_semi")
+            .groupBy("stock_code").agg(F.sum("quantity").alias("historical_units"),
+                                       F.sum("revenue").alias("historical_revenue")))
+
+
+# Lists that store staff ask for: by time left, by status, by name, and longer than the largest page.
+LIST_REQUESTS = (
+    {"period": "expired"}, {"period": "30"}, {"period": "90", "status": "Healthy"}, {"search": "candle"},
+    {"status": "Expired", "search": "Tea Towel", "limit": 3}, {"period": "60", "search": "2"}, {"limit": 900},
+)
+
+
+def expiry_product_lists(status: DataFrame, clean: DataFrame, requests: Sequence[dict] = LIST_REQUESTS) -> DataFrame:
+    """The lists of several requests, numbered from 1; each has the parameters of `expiry_product_list`."""
+    filters = {n: _list_filter(*[r.get(name) for name in ("period", "status", "search")])
+               for n, r in enumerate(requests, 1)}
+    listed = with_positions(for_requests(status, filters), {n: F.col("days_remaining") for n in filters}, "stock_code")
+    limit = F.coalesce(*[F.when(F.col("request") == n, F.lit(min(500, max(1, int(r.get("limit", 100))))))
+                         for n, r in enumerate(requests, 1)])
+    picked = materialize(listed.where(F.col("position") <= limit))
+    # At most 500 products for each request.
+    sales = _sales(clean, picked.select("stock_code").distinct())
+    return picked.join(sales, "stock_code", "left").select(
+        "request", F.col("position").cast("int").alias("position"), "stock_code", "description", "days_remaining", "status",
+        "units", "unit_price", "stock_value", "recommended_discount",
+        F.coalesce("historical_units", F.lit(0)).cast("long").alias("historical_units"),
+        F.coalesce("historical_revenue", F.lit(0.0)).alias("historical_revenue"))
+
+
 def expiry_product_list(status: DataFrame, clean: DataFrame, period: str = "all",
                         status_filter: str | None = None, search: str | None = None,
                         limit: int = 100) -> DataFrame:
     """Filtered expiring products, soonest first, with historical units and revenue."""
     limit = min(500, max(1, int(limit)))
     d = F.col("days_remaining")
-    f = status
-    key = str(period).lower().replace(" days", "").replace("d", "") if period else "all"
-    if key == "expire":
-        key = "expired"
-    if key == "expired":
-        f = f.where(d < 0)
-    elif key in PERIODS and PERIODS[key] is not None:
-        f = f.where((d >= 0) & (d <= PERIODS[key]))
-    if status_filter:
-        f = f.where(F.col("status") == status_filter)
-    if search:
-        s = search.lower()
-        f = f.where(F.lower("stock_code").contains(s) | F.lower(F.coalesce("description", F.lit(""))).contains(s))
+    f = status.where(_list_filter(period, status_filter, search))
     picked = f.orderBy(d.asc(), F.col("stock_code").asc()).limit(limit)
     # At most `limit` (<= 500) products: broadcast them to filter the lines before aggregating.
     codes = picked.select("stock_code")
-    hist = (clean.where(~F.col("is_cancelled"))
-            .withColumn("stock_code", norm_code("stock_code"))
-            .join(F.broadcast(codes), "stock_code", "left_semi")
-            .groupBy("stock_code").agg(F.sum("quantity").alias("historical_units"),
-                                       F.sum("revenue").alias("historical_revenue")))
+    hist = _sales(clean, codes)
     return (picked.join(hist, "stock_code", "left")
             .select("stock_code", "description", "days_remaining", "status", "units", "unit_price",
                     "stock_value", "recommended_discount",

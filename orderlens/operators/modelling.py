@@ -9,13 +9,14 @@ stratified split applies the same rate inside each churn class.
 
 from __future__ import annotations
 
+import functools
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import OneHotEncoder, PCA, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, PCA, StandardScaler, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import rules
 from orderlens.functions.lineage import materialize
-from orderlens.operators.evaluation import classifier_metrics, regression_metrics
+from orderlens.operators.evaluation import classifier_metrics, regression_metrics, rfm_percentile_ranks
 from orderlens.operators.ordering import running_totals
 from orderlens.operators.features import FEATURE_COLUMNS
 
@@ -407,3 +408,86 @@ def revenue_formulation_audit(multi: DataFrame, cutoffs, target: str = "future_r
     rows = fit_all(run, jobs)
     return multi.sparkSession.createDataFrame(
         rows, "cutoff timestamp_ntz, formulation string, model string, mae double, rmse double, r2 double, test_rows long")
+
+
+# ---- stored reports ------------------------------------------------------------
+
+REPORT_SCHEMAS = {
+    "churn": f"{CHURN_METRICS_SCHEMA}, is_best boolean",
+    "spend": "model string, mae double, rmse double, r2 double, test_rows long, is_best boolean",
+}
+TASKS = {"churn": "Churn Classification", "spend": "Customer Value Regression"}
+BENCHMARK_METRICS = {"churn": ["accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "brier"],
+                     "spend": ["mae", "rmse", "r2"]}
+LOWER_IS_BETTER = ["brier", "mae", "rmse"]
+
+
+def model_benchmark(churn: DataFrame, spend: DataFrame) -> DataFrame:
+    """Metric reports of both tasks as one row per task, model and metric, ranked within each metric."""
+    long = [report.unpivot(["model", "is_best"], BENCHMARK_METRICS[task], "metric", "value")
+            .select(F.lit(TASKS[task]).alias("task"), "*") for task, report in (("churn", churn), ("spend", spend))]
+    rows = long[0].unionByName(long[1])
+    better = F.when(F.col("metric").isin(LOWER_IS_BETTER), -F.col("value")).otherwise(F.col("value"))
+    rank = F.rank().over(Window.partitionBy("task", "metric").orderBy(better.desc_nulls_last()))
+    return rows.select("task", "model", "metric", "value", F.when(F.col("value").isNotNull(), rank).alias("metric_rank"),
+                       "is_best")
+
+
+def models_in_use(churn: DataFrame, spend: DataFrame) -> DataFrame:
+    """The best model of each task with its training date and two leading metrics."""
+    def best(report: DataFrame, task: str, first: str, second: str) -> DataFrame:
+        return report.where("is_best").select(
+            F.lit(TASKS[task]).alias("task"), F.col("model").alias("best_model"), F.current_date().alias("training_date"),
+            F.lit(first).alias("metric_1"), F.col(first).alias("value_1"), F.lit(second).alias("metric_2"),
+            F.col(second).alias("value_2"))
+
+    return best(churn, "churn", "roc_auc", "f1").unionByName(best(spend, "spend", "r2", "mae"))
+
+
+# ---- which features earn their place ---------------------------------------------
+
+DERIVED_FEATURES = ["recency_acceleration", "spending_momentum", "product_diversity_ratio", "cancellation_revenue_ratio",
+                    "purchase_frequency_rate"]
+RANK_FEATURES = ["recency_rank", "frequency_rank", "monetary_rank"]
+ABLATION_PARAMS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.05, "maxBins": 256}
+
+
+def churn_feature_ablation(multi: DataFrame, cutoffs, top: int = 500, params: dict | None = None) -> DataFrame:
+    """Boosted trees on growing feature sets, fitted on all cutoffs but the last and tested on that.
+
+    A has country and the plain numeric features, B also those derived from several of them, C also the percentile
+    ranks within each cutoff. All sets are leading parts of one feature vector.
+    """
+    plain = [c for c in FEATURE_COLUMNS if c not in DERIVED_FEATURES]
+    numeric = plain + DERIVED_FEATURES + RANK_FEATURES
+    sizes = {"A": 1 + len(plain), "B": 1 + len(plain) + len(DERIVED_FEATURES), "C": 1 + len(numeric)}
+    multi = materialize(multi)
+    parts = []
+    for cutoff in cutoffs:
+        rows = multi.where(F.col("cutoff") == F.lit(cutoff).cast("timestamp_ntz"))
+        parts.append(rows.join(rfm_percentile_ranks(rows), "customer_id"))
+    ranked = materialize(functools.reduce(DataFrame.unionByName, parts).fillna(0.0, numeric))
+    last = F.col("cutoff") == F.lit(max(cutoffs)).cast("timestamp_ntz")
+    country = StringIndexer(inputCol="country", outputCol="_country", handleInvalid="keep")
+    vector = VectorAssembler(inputCols=["_country", *numeric], outputCol="_all")
+    # Countries are numbered on the training rows alone; others share one number.
+    prepare = Pipeline(stages=[country, vector]).fit(ranked.where(~last))
+    train, test = (model_input(prepare.transform(rows).select("customer_id", "churn_label", "_all"))
+                   for rows in (ranked.where(~last), ranked.where(last)))
+
+    def run(name: str) -> tuple:
+        cut = VectorSlicer(inputCol="_all", outputCol="features_vec", indices=list(range(sizes[name])))
+        trees = GBTClassifier(featuresCol="features_vec", labelCol="churn_label", seed=SEED, **(params or ABLATION_PARAMS))
+        model = Pipeline(stages=[cut, trees]).fit(train)
+        scored = materialize(model.transform(test).select("customer_id", "churn_label",
+                                                          vector_to_array("probability")[1].alias("score")))
+        m = classifier_metrics(scored, score="score", label="churn_label").first()
+        churners = m["tp"] + m["fn"]
+        caught, listed = scored.orderBy(F.desc("score"), "customer_id").limit(top).agg(
+            F.coalesce(F.sum("churn_label"), F.lit(0)), F.count(F.lit(1))).first()
+        return (name, sizes[name], m["roc_auc"], m["pr_auc"], m["f1"], m["brier"], m["tp"] + m["fp"] + m["tn"] + m["fn"],
+                churners, caught / listed if listed else 0.0, caught / churners if churners else 0.0)
+
+    return multi.sparkSession.createDataFrame(
+        fit_all(run, sizes), "feature_set string, inputs int, roc_auc double, pr_auc double, f1 double, brier double, "
+                             "test_rows long, churners long, top_precision double, top_recall double")

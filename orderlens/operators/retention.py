@@ -203,3 +203,31 @@ UNION ALL
 SELECT 'High risk', count(*), coalesce(sum(revenue_at_risk), 0.0), coalesce(avg(churn_probability), 0.0)
 FROM scores WHERE churn_probability >= 0.70
 """)
+
+
+def campaign_mailing(campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One entry per active campaign and selected customer, with address and promo code if they may be mailed.
+
+    `contacts` has one row per customer. An entry that is held back names the first reason that applies.
+    """
+    active = campaigns.where(F.col("status") == "Active")
+    selected = active.select("campaign_id", F.explode(F.array_distinct("audience")).alias("customer_id"),
+                             "discount_percent").where(F.col("customer_id").isNotNull())
+    known = contacts.select("customer_id", "consent", F.col("email").alias("address"), F.lit(True).alias("known"))
+    delivery = (F.when(F.col("known").isNull(), "unknown customer")
+                .when(~F.coalesce("consent", F.lit(False)), "no consent").when(F.col("address").isNull(), "no address")
+                .otherwise("ready"))
+    entries = selected.join(known, "customer_id", "left").select(
+        "campaign_id", "customer_id", delivery.alias("delivery"),
+        F.when(delivery == "ready", F.col("address")).alias("email"),
+        F.concat(F.lit("SAVE"), F.floor("discount_percent").cast("string")).alias("promo_code"))
+    # Messages can be long, so they join when everything else is settled.
+    return entries.join(active.select("campaign_id", "message"), "campaign_id")
+
+
+def mailing_log(campaigns: DataFrame, mailing: DataFrame) -> DataFrame:
+    """One log row per active campaign: when it ran, for whom, and how many entries were ready."""
+    ready = mailing.where(F.col("delivery") == "ready").groupBy("campaign_id").agg(F.count(F.lit(1)).alias("recipients"))
+    return (campaigns.where(F.col("status") == "Active").join(ready, "campaign_id", "left")
+            .select("campaign_id", F.current_timestamp().alias("run_at"), "campaign_name", "target_group",
+                    F.coalesce("recipients", F.lit(0)).alias("recipients"), "message", "status"))

@@ -164,3 +164,35 @@ def retrieve_customer_records(tagged: DataFrame, features: DataFrame, scores: Da
     tops = top_q.join(F.broadcast(top), "rank").select("question_id", "rank", *cols)
     out = lookup.unionByName(spend).unionByName(tops)
     return out.select("question_id", F.col("rank").cast("int"), *cols)
+
+
+def answer_upload_questions(tags: DataFrame, products: DataFrame, spenders: DataFrame, first_by_amount: int = 20,
+                            first_by_rank: int = 10) -> DataFrame:
+    """Answers to questions about an upload, from that upload alone.
+
+    `tags` are tagged questions, `products` the expiry products and `spenders` the customers of all uploads. Lists of
+    customers are cut, but matches and total_amount count everyone who fits the question.
+    """
+    days = F.col("days_remaining")
+    expired = F.col("intent") == "expired"
+    asked = tags.where(F.col("session_id").isNotNull()).withColumnsRenamed({"amount": "least", "customer_id": "wanted"})
+    stock = products.select("session_id", F.col("stock_code").alias("item"), "days_remaining",
+                            (F.col("units") * F.col("unit_price")).alias("amount"))
+    expiring = asked.join(stock, "session_id").where(
+        (expired & (days < 0)) | ((F.col("intent") == "expiring_within") & (days >= 0) & (days <= F.col("days"))))
+    people = spenders.select("session_id", F.col("customer_id").alias("item"), F.lit(None).cast("int").alias("days_remaining"),
+                             F.col("spend").alias("amount"))
+    found = asked.join(people, "session_id").where(
+        ((F.col("intent") == "customer_lookup") & (F.col("item") == F.col("wanted").cast("string")))
+        | ((F.col("intent") == "spend_threshold") & (F.col("amount") >= F.col("least")))
+        | (F.col("intent") == "top_spenders"))
+    matches = expiring.unionByName(found)
+    # Soonest first, but the latest first among what has expired; customers by spend.
+    place = F.when(expired, -days).when(days.isNotNull(), days).otherwise(-F.col("amount"))
+    question = Window.partitionBy("question_id")
+    ranked = matches.select(
+        "question_id", F.row_number().over(question.orderBy(place, "item")).alias("rank"), "session_id", "intent", "item",
+        "days_remaining", "amount", F.count(F.lit(1)).over(question).alias("matches"),
+        F.sum("amount").over(question).alias("total_amount"))
+    cut = F.when(F.col("intent") == "spend_threshold", first_by_amount).when(F.col("intent") == "top_spenders", first_by_rank)
+    return ranked.where(cut.isNull() | (F.col("rank") <= cut))

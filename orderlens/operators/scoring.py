@@ -7,6 +7,8 @@ spend, revenue at risk, risk band, rule segment and 30-day measures.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ SCORE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "country", "
                  "segment_name", "expected_30d_revenue", "may_lose_30d", "loss_pct_30d"]
 
 
-def customer_risk_scores(features: DataFrame) -> DataFrame:
-    """One scored row per feature row (narrow: no shuffle)."""
+def customer_risk_scores(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One scored row per feature row (narrow: no shuffle); `keys` are further columns to carry along."""
     prob = rules.fallback_churn_probability(F.col("recency"), F.col("frequency"))
     scored = features.select(
-        "customer_id", "recency", "frequency", "monetary", "country", "churn_label",
+        *keys, "customer_id", "recency", "frequency", "monetary", "country", "churn_label",
         prob.alias("churn_probability"),
         rules.fallback_future_value(F.col("monetary")).alias("predicted_future_value"))
     scored = scored.withColumn("revenue_at_risk",
@@ -34,7 +36,7 @@ def customer_risk_scores(features: DataFrame) -> DataFrame:
         rules.rule_segment(F.col("monetary"), F.col("recency"), F.col("churn_probability"))
         .alias("segment_name"),
         *[v.alias(k) for k, v in measures.items()],
-    ).select(*SCORE_COLUMNS)
+    ).select(*keys, *SCORE_COLUMNS)
 
 
 SCORES_CTE_SQL = """scores AS (

@@ -534,14 +534,6 @@ def retrieve_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- models ----------------------------------------------------------------
 
-def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.train_churn_model(customer_features(spark, data_dir))[0]
-
-
-def train_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.train_spend_model(customer_features(spark, data_dir))[0]
-
-
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.segment_customers(customer_features(spark, data_dir))[0]
 

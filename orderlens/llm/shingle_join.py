@@ -129,13 +129,19 @@ def _profile(words: int):
 
 def _keys(words: int, percent: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(percent)
+        classes, sent = size_classes(percent), set()
         for batch in batches:
             found, sets, held = [], [], 0
             for _, shingles in shingle_sets(batch.column("text"), words):
+                name = digest(shingles)
+                if name in sent:  # the keys of copies are the same
+                    continue
+                if len(sent) > 1 << 20:
+                    sent.clear()
+                sent.add(name)
                 own = part_keys(shingles, percent, classes)
                 found.append(own)
-                sets.append(np.full(len(own), digest(shingles)))
+                sets.append(np.full(len(own), name))
                 held += len(own)
                 if held > 1 << 18:
                     yield pa.RecordBatch.from_pydict({"key": np.concatenate(found), "set": np.concatenate(sets)})

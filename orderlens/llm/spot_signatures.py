@@ -9,8 +9,8 @@ Other languages, tables and code have few of these words or none. In a long stre
 without any, each word whose hash is the lowest among its neighbours starts a chain too,
 about every third, so that signatures cover all of any text.
 
-Sets are compared by Jaccard likeness. Their lengths alone bound it: texts whose
-sets lie in length partitions too far apart are told apart without an intersection.
+Sets are compared by Jaccard likeness. Their lengths alone bound it: only sets in the same
+length partition or in neighbouring ones are ever compared when near copies are searched.
 Everything is built-in column functions.
 """
 
@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.lineage import materialize
+
 # Common function words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be but by for from in is it of on or that the this to was were with "
@@ -31,7 +33,6 @@ ANCHORS = (
 
 CHAIN = 2
 STRETCH = 32   # characters without an anchor, from which words are chosen by hash
-LEAST = 0.05
 
 
 def _low_chains(stretch: Column) -> Column:
@@ -73,15 +74,52 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s.bitwiseAND(0xFFFFFFFF))), 8, "0")), "")
 
 
-def length_partition(signatures: Column, least: float = LEAST) -> Column:
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two signature sets. Two empty sets are alike."""
+    shared = F.size(F.array_intersect(a, b))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
+        F.transform(F.array(shared), lambda s: s / (F.size(a) + F.size(b) - s))[0])
+
+
+def length_partition(size: Column, least: float) -> Column:
     """Sets that are `least` alike or more lie in the same or in neighbouring partitions."""
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1)).cast("double")) / -math.log(least))
+    return F.floor(F.log(size.cast("double")) / -math.log(least) + 1e-9).cast("int")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
-    """Jaccard likeness of two signature sets; 0 if their lengths keep it under `least`. Two empty sets are alike."""
-    low, high = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    far = (F.abs(length_partition(a, least) - length_partition(b, least)) > 1) | (low < high * least)
-    shared = F.size(F.array_intersect(a, b))
-    return (F.when(high == 0, 1.0).when(far, 0.0)
-            .otherwise(F.transform(F.array(shared), lambda s: s / (low + high - s))[0]))
+def similar_documents(docs: DataFrame, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Find documents whose signature sets are `least` alike or more, for `docs` with doc_id and text.
+
+    Returns members (doc_id, class_id) and pairs (first, second, likeness) of class ids. Documents with equal
+    sets are one class, named by its smallest doc_id, so that copies are never paired one by one. Texts
+    without signatures and rows without doc_id are in no class; repeated rows are members once.
+
+    Sets meet on a few of their signatures, within the same length partition and the next one. Two sets that
+    are alike share one of the first `(1 - least) * size + 1` of each in a common order, rare signatures first.
+    """
+    sets = docs.where(F.col("doc_id").isNotNull()).select("doc_id", signatures(F.col("text")).alias("set")).where(
+        F.size("set") > 0).distinct()
+    keyed = sets.withColumn("class", F.sha2(fingerprint(F.col("set")), 256))
+    classes = materialize(keyed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.first("set").alias("set")))
+    members = keyed.select("doc_id", "class").join(classes.select("class", "class_id"), "class").select("doc_id", "class_id")
+
+    spots = classes.select("class_id", F.size("set").alias("size"), F.explode("set").alias("signature"))
+    often = spots.groupBy("signature").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    # A signature that no other set has can't be shared: it only counts towards the size.
+    known = spots.join(often, "signature").groupBy("class_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("often", "signature"))).alias("order"))
+    spare = F.floor((1 - least) * F.col("size") + 1e-9) - (F.col("size") - F.size("order"))
+    keys = known.select("class_id", "size", length_partition(F.col("size"), least).alias("part"),
+                        F.explode(F.slice("order", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))).alias("key")).select(
+                            "class_id", "size", "part", "key.signature")
+    other = keys.select(F.col("class_id").alias("second"), F.col("size").alias("second_size"), "signature",
+                        F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+    # The shorter set comes first, and lengths alone rule out what they can.
+    met = keys.withColumnRenamed("class_id", "first").join(other, ["signature", "part"]).where(
+        (F.struct("size", "first") < F.struct("second_size", "second")) & (F.col("size") >= least * F.col("second_size"))
+    ).select("first", "second").distinct()
+    a = classes.select(F.col("class_id").alias("first"), F.col("set").alias("first_set"))
+    b = classes.select(F.col("class_id").alias("second"), F.col("set").alias("second_set"))
+    pairs = met.join(a, "first").join(b, "second").select(
+        "first", "second", likeness(F.col("first_set"), F.col("second_set")).alias("likeness")).where(
+            F.col("likeness") >= least)
+    return members, pairs

@@ -208,3 +208,20 @@ def test_empty_tables(spark):
     assert repeat_removal.remove_repeats(none).isEmpty()
     assert secret_scan.find_secrets(none).isEmpty()
     assert source_mixing.mix_sources(none).isEmpty()
+
+
+@pytest.mark.parametrize("least", [0.8, 0.5])
+def test_similar_documents_equal_brute_force(spark, texts, least):
+    docs = table(spark, texts + texts[8:10]).withColumn("doc_id", F.when(F.col("doc_id") != 6, F.col("doc_id")))
+    sets = {r.doc_id: frozenset(r.s) for r in docs.select("doc_id", spot_signatures.signatures(F.col("text")).alias("s"))
+            .where("doc_id is not null").collect() if r.s}
+    first = {}
+    for doc in sorted(sets):
+        first.setdefault(sets[doc], doc)
+    members, pairs = spot_signatures.similar_documents(docs, least)
+    assert {(r.doc_id, r.class_id) for r in members.collect()} == {(d, first[s]) for d, s in sets.items()}
+    want = {frozenset((a, b)): len(s & t) / len(s | t) for s, a in first.items() for t, b in first.items()
+            if a < b and len(s & t) >= least * len(s | t)}
+    found = pairs.collect()
+    assert {frozenset((r.first, r.second)): r.likeness for r in found} == pytest.approx(want)
+    assert len(found) == len(want) > 10

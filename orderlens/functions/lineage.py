@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import checkpoint_root
 
@@ -22,3 +25,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of steps whose results are stored.
+
+    Spark removes them when it finds that nothing refers to them any more, which it only does while collecting
+    garbage. Between two steps that each fill much of the disks, that may come too late.
+    """
+    gc.collect()
+    time.sleep(1)  # Python's references into the JVM are given up by a thread of their own
+    spark.sparkContext._jvm.System.gc()

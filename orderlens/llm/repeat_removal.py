@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.lineage import materialize
+from orderlens.functions.lineage import materialize, release_shuffles
 from orderlens.llm.arrow_text import mix, slices, utf8_rows
 
 LEAST = 50
@@ -234,6 +234,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, seed: int = SEED) -> Dat
     """
     text = docs.select("doc_id", "text")
     marks = materialize(_shared_seeds(text, least, seed))
+    release_shuffles(docs.sparkSession)  # the seeds take twice the room of the texts
     # Both joins are left joins of the same columns, so that texts are shuffled once for the two.
     pieces = text.join(marks.select("doc_id", "open", "seeds"), "doc_id", "left").mapInArrow(
         _cut(least, seed), "seed long, doc_id long, start long, text binary")

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,28 @@ def _same_bytes(first: list[bytes], second: list[bytes], skip) -> np.ndarray:
     return np.array([ids.get(token, -1) for token in first], np.int64)
 
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the lists, and the length of each list."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of each run of values; `sizes` are the lengths of the runs."""
+    total, ends = np.append(0, np.cumsum(values)), np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
+
+
+def _shown(ids: np.ndarray) -> pa.Array:
+    return pa.array(ids).cast(pa.large_string())
+
+
+def _joined(texts: pa.Array, ends: np.ndarray, mark: str) -> pa.Array:
+    """Texts joined in runs that end before each of `ends`."""
+    runs = pa.LargeListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int64)), texts)
+    return pc.binary_join(runs, pa.scalar(mark, pa.large_string()))
+
+
 class AlignedStretches:
     """Tokens and links of stretches of text, computed once for each distinct one.
 
@@ -87,7 +110,7 @@ class AlignedStretches:
         self.whole = np.zeros(0, bool)
         self.links = np.zeros(0, np.int64)
         self.link_ends = np.zeros(1, np.int64)
-        self.groups: list[bytes] = []
+        self.groups = pa.array([], pa.large_string())
 
     def _learn(self, hashes: np.ndarray, stretches: list[bytes]) -> None:
         texts = [s.decode("utf-8", "replace") for s in stretches]
@@ -95,27 +118,29 @@ class AlignedStretches:
         # The second tokenizer adds a space to every text, but not to an empty one.
         lone = [self.second.piece_to_id("▁")]
         second = [ids or lone for ids in self.second.encode([t[1:] for t in texts], num_threads=1)]
-        whole = np.array([sum(self.first_length[a]) == len(s) and b"".join([self.second_bytes[i] for i in b]) == s
-                          for s, a, b in zip(stretches, first, second)], bool)
-        kept = np.flatnonzero(whole)
-        a = np.array([i for k in kept for i in first[k]], np.int64)
-        b = np.array([i for k in kept for i in second[k]], np.int64)
+        (a, a_sizes), (b, b_sizes) = _flat(first), _flat(second)
+        size = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        whole = (_sums(self.first_length[a], a_sizes) == size) & (_sums(self.second_length[b], b_sizes) == size)
+        a, b = a[np.repeat(whole, a_sizes)], b[np.repeat(whole, b_sizes)]
+        covered = np.frombuffer(b"".join(map(self.second_bytes.__getitem__, b.tolist())), np.uint8)
+        other = covered != np.frombuffer(b"".join(compress(stretches, whole)), np.uint8)
+        if other.any():
+            same = whole.copy()
+            same[np.repeat(np.flatnonzero(whole), size[whole])[other]] = False
+            a, b = a[np.repeat(same[whole], a_sizes[whole])], b[np.repeat(same[whole], b_sizes[whole])]
+            whole = same
         a_ends, b_ends = np.cumsum(self.first_length[a]), np.cumsum(self.second_length[b])
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         at_a, at_b = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
-        ends = np.cumsum([len(stretches[k]) for k in kept]) if len(kept) else np.zeros(0, np.int64)
         last = np.zeros(len(stretches), np.int64)
-        last[kept] = np.diff(np.searchsorted(cuts, ends, "right"), prepend=0)
+        last[whole] = np.diff(np.searchsorted(cuts, np.cumsum(size[whole]), "right"), prepend=0)
 
-        shown, low_a, low_b = [], 0, 0
-        for high_a, high_b in zip((at_a + 1).tolist(), (at_b + 1).tolist()):
-            shown.append(b"%b|%b" % (b",".join([b"%d" % i for i in a[low_a:high_a]]),
-                                     b",".join([b"%d" % i for i in b[low_b:high_b]])))
-            low_a, low_b = high_a, high_b
         group_ends = np.cumsum(last)
-        self.groups += [b";".join(shown[high - count:high]) for high, count in zip(group_ends.tolist(), last.tolist())]
+        shown = pc.binary_join_element_wise(_joined(_shown(a), at_a + 1, ","), _joined(_shown(b), at_b + 1, ","),
+                                            pa.scalar("|", pa.large_string()))
+        self.groups = pa.concat_arrays([self.groups, _joined(shown, group_ends, ";")])
 
-        lengths = np.array([[len(x), len(y)] for x, y in zip(first, second)], np.int64).reshape(-1, 2)
+        lengths = np.column_stack([a_sizes, b_sizes])
         self.sizes = np.concatenate([self.sizes, np.column_stack([lengths, last])])
         self.whole = np.concatenate([self.whole, whole])
         self.links = np.concatenate([self.links, a[at_a] * len(self.second_length) + b[at_b]])
@@ -247,12 +272,11 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
             np.add.at(top, place, count == best[links % width])
             per_stretch = np.column_stack([aligned.sizes[numbers], top, total])
             per_row = np.add.reduceat(per_stretch[of], ends[:-1]) * used[:, None]
-            groups = [aligned.groups[i] for i in numbers]
-            texts = [b";".join([groups[i] for i in of[ends[row]:ends[row + 1]]]) if used[row] else b""
-                     for row in range(high - low)]
+            groups = _joined(aligned.groups.take(pa.array(numbers[of])), ends[1:], ";")
+            texts = pc.if_else(pa.array(used), groups, pa.scalar("", pa.large_string())).cast(pa.string())
             columns = [pa.array(per_row[:, i], pa.int64()) for i in (0, 1, 2, 2, 3, 4)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(low, high - low), *columns, pa.array(texts, pa.binary()).cast(pa.string())],
+                [batch.column("doc_id").slice(low, high - low), *columns, texts],
                 names=["doc_id", "n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from orderlens.operators import (customers, drift, expiry, features, masterdata, planning, retrieval, score_history, scoring,
                                  uploads)
 from orderlens.plans import jobs, stored
-from orderlens.sources import sinks
 from orderlens.sources.tables import read_table
 from tests.oracle import assert_same, duck
 

@@ -42,6 +42,23 @@ def norm_code(col: Column | str) -> Column:
     return F.upper(F.trim(c))
 
 
+def scoped_key(scope: Column, name: Column) -> Column:
+    """One text key for a name within a scope, e.g. a product within an upload.
+
+    Operators that work per product then work per product and scope. The scope is in hexadecimal, so that
+    `norm_code` leaves the key as it is.
+    """
+    return F.concat(F.hex(F.encode(scope, "UTF-8")), F.lit(":"), name)
+
+
+def key_scope(key: Column) -> Column:
+    return F.decode(F.unhex(F.substring_index(key, ":", 1)), "UTF-8")
+
+
+def scoped_name(key: Column) -> Column:
+    return F.substring(key, F.instr(key, ":") + 1, F.length(key))
+
+
 def display_name(description: Column, code: Column) -> Column:
     """Title-cased product name, or `Product <code>` when there is none."""
     return F.coalesce(F.initcap(description), F.concat(F.lit("Product "), code))

@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 256
 
 
+def side_table(df: DataFrame, many_groups: bool) -> DataFrame:
+    """A table of rows per group: broadcast unless the number of groups grows with the data."""
+    return df if many_groups else F.broadcast(df)
+
+
 def running_totals(df: DataFrame, lead: str, ties: Sequence[str], sums: Sequence[str],
                    descending: bool = False, buckets: int = DEFAULT_BUCKETS,
-                   prefix: str = "cum_", group: Sequence[str] = ()) -> DataFrame:
+                   prefix: str = "cum_", group: Sequence[str] = (), many_groups: bool = False) -> DataFrame:
     """Add inclusive running sums of `sums` in the order (lead, *ties), per `group`.
 
     `lead` must be numeric and non-null; `ties` make the order total. Output
@@ -30,7 +35,8 @@ def running_totals(df: DataFrame, lead: str, ties: Sequence[str], sums: Sequence
 
     Bucket boundaries are approximate quantiles of `lead` computed in the same
     plan (one aggregate per group, `buckets` values each) and joined back as a
-    small broadcast table, so no separate job runs on the Spark driver.
+    small broadcast table, so no separate job runs on the Spark driver. Set `many_groups`
+    where groups are keys of the data; nothing is forced into a broadcast then.
     """
     group = list(group)
     probs = [i / buckets for i in range(1, buckets)]
@@ -41,8 +47,8 @@ def running_totals(df: DataFrame, lead: str, ties: Sequence[str], sums: Sequence
         splits = df.agg(F.percentile_approx(lead_d, probs, 10 * buckets).alias("_sp"))
     splits = splits.withColumn("_sp", F.array_sort(F.array_distinct("_sp")))
     if group:
-        # One row per group with at most `buckets` boundaries: a bounded broadcast.
-        staged = df.join(F.broadcast(splits), group)
+        # One row per group with at most `buckets` boundaries.
+        staged = df.join(side_table(splits, many_groups), group)
     else:
         staged = df.select("*", splits.select("_sp").scalar().alias("_sp"))
     raw_b = F.size(F.filter(F.col("_sp"), lambda x: x < lead_d))
@@ -57,7 +63,7 @@ def running_totals(df: DataFrame, lead: str, ties: Sequence[str], sums: Sequence
     order: list[Column] = [F.col(lead).desc() if descending else F.col(lead).asc()]
     order += [F.col(t).asc() for t in ties]
     w_in = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = staged.join(F.broadcast(offsets), keys)
+    joined = staged.join(side_table(offsets, many_groups), keys)
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) + F.col("_off_n")).alias("row_pos"),
@@ -80,7 +86,8 @@ def value_rank_pct(df: DataFrame, key: str, col: str, out: str,
     return df.select(key, col).join(table, col, "left").select(key, out)
 
 
-def exact_percentiles(df: DataFrame, value: str, qs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, qs: Sequence[float], group: Sequence[str] = (),
+                      many_groups: bool = False) -> DataFrame:
     """Percentiles with linear interpolation between order statistics, per group.
 
     Values are first counted per distinct value (ties collapse to one row),
@@ -92,10 +99,10 @@ def exact_percentiles(df: DataFrame, value: str, qs: Sequence[float], group: Seq
     group = list(group)
     base = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = base.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_totals(counts, "_v", [], ["_c"], group=group, prefix="_cum")
+    ranked = running_totals(counts, "_v", [], ["_c"], group=group, prefix="_cum", many_groups=many_groups)
     if group:
         sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
-        ranked = ranked.join(F.broadcast(sizes), group)
+        ranked = ranked.join(side_table(sizes, many_groups), group)
     else:
         ranked = ranked.withColumn("_n", counts.agg(F.sum("_c")).scalar())
     first = F.col("_cum_c") - F.col("_c")

@@ -7,6 +7,7 @@ leaves what was there before. Each job returns what it has stored.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.lineage import materialize
 from orderlens.operators import (cleaning, customers, demand, drift, expiry, exploration, features, inventory, masterdata,
-                                 modelling, planning, pricing, retention, retrieval, score_history, scoring, uploads)
+                                 modelling, planning, pricing, retention, retrieval, score_history, scoring, upload_reports,
+                                 uploads)
 from orderlens.plans import batch, exports, jobs
 from orderlens.sources import sinks
 from orderlens.sources.tables import read_table
@@ -235,6 +237,44 @@ def upload_risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_risk_breakdown(uploads.score_upload_customers(jobs.typed_uploads(spark, data_dir)))
 
 
+def upload_inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each uploader should reorder, also written as CSV to a folder per upload."""
+    typed = materialize(jobs.typed_uploads(spark, data_dir))
+    plan = materialize(upload_reports.upload_inventory_plan(typed, upload_reports.upload_demand(typed)))
+    sinks.publish(spark, job_root(spark, "uploads", data_dir), "inventory_plan",
+                  lambda path: exports.write_session_lists(plan, path, [F.desc("order_qty"), F.asc("stock_code")]))
+    return plan
+
+
+def upload_results(sessions: DataFrame, rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each of the nine results of the valid uploads; steps that several share run once."""
+    typed = functools.cache(lambda: materialize(uploads.typed_upload_lines(sessions, rows)))
+    scored = functools.cache(lambda: materialize(uploads.process_upload_session(typed())))
+    expected = functools.cache(lambda: materialize(upload_reports.upload_demand(typed())))
+    valid = uploads.resolve_headers(sessions).where("is_valid")
+    return {
+        "cleaned_transactions": typed,
+        "customer_predictions": scored,
+        "customer_segmentation": lambda: upload_reports.upload_segments(scored()),
+        "revenue_risk_results": scored,
+        "data_quality_report": lambda: upload_reports.upload_quality_report(sessions, rows, typed()),
+        "demand_forecast": expected,
+        "inventory_recommendations": lambda: upload_reports.upload_inventory_plan(typed(), expected()),
+        "price_elasticity": lambda: upload_reports.upload_price_elasticity(typed()),
+        "monitoring_report": lambda: upload_reports.upload_feature_drift(valid, typed()),
+    }
+
+
+def upload_result_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all nine results of every valid upload as CSV with a JSON summary; return the rows written of each."""
+    sessions, rows = read_table(spark, data_dir, "upload_sessions"), read_table(spark, data_dir, "upload_rows")
+    written = exports.export_session_results(
+        uploads.resolve_headers(sessions).where("is_valid"), upload_results(sessions, rows),
+        job_root(spark, "uploads", data_dir), "results",
+        {"revenue_risk_results": [F.desc("revenue_at_risk"), F.asc("customer_id")]})
+    return written.select("session_id", "result", "rows_out")
+
+
 def answer_upload_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = materialize(jobs.typed_uploads(spark, data_dir))
     return retrieval.answer_upload_questions(jobs.question_intent_tagging(spark, data_dir),

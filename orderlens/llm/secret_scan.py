@@ -44,7 +44,8 @@ SWITCH_RATE = 0.05   # share of letters in ordinary tokens that follow a switch
 EXTREME = 3.3        # standard errors; under 0.1 % of random tokens exceed it in one test
 BINS_PER_UNIT, MOST_BINS = 4, 400   # evidence is binned by quarters of a power of ten
 
-_SPANS = "array<struct<kind:int,start:int,stop:int,size:int>>"
+_CHUNK = 256         # matches listed at a time; adding one to a list copies the list
+_SPANS = "array<struct<kind:int,start:int,stop:int,size:int,raw:string>>"
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 # Pattern and symbols in order, narrowest first; the last one takes every other token.
 _ENCODINGS = (("^[0-9]*$", _DIGITS), ("^([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdef"),
@@ -57,24 +58,37 @@ _LETTER_SHARES = (8.7, 1.4, 3.3, 4.7, 14.6, 1.4, 1.7, 3.1, 7.1, 0.35, 0.5, 4.5,
                   4.3, 1.2, 1.1, 0.2, 0.8, 0.5)
 
 
+def _chunks(items: str) -> str:
+    """First places of the chunks of a list that isn't empty."""
+    return f"sequence(1, size({items}), {_CHUNK})"
+
+
 def _matches(text: str, pattern: str, kind: int, group: int = 0) -> Column:
-    """Leftmost matches that don't overlap: kind, first and last position, length of `group`.
+    """Leftmost matches that don't overlap: kind, first and last position, length of `group`, text of a token.
 
-    Matches and the texts between them alternate, so their lengths add up to positions.
+    Matches and the texts between them alternate, so their lengths add up to positions. They are listed in
+    chunks, so that the time grows with the number of matches and not with its square.
     """
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
     hits = f"regexp_extract_all({text}, '{quoted}', 0)"
     sizes = f"regexp_extract_all({text}, '{quoted}', {group})"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE '{quoted}' THEN aggregate(
-            arrays_zip(slice(split({text}, '{quoted}', -1), 1, size({hits})), {hits}, {sizes}),
-            named_struct('at', 0, 'found', cast(array() AS {_SPANS})),
-            (seen, m) -> named_struct(
-                'at', seen.at + length(m.`0`) + length(m.`1`),
-                'found', concat(seen.found, array(named_struct(
-                    'kind', {kind}, 'start', seen.at + length(m.`0`),
-                    'stop', seen.at + length(m.`0`) + length(m.`1`), 'size', length(m.`2`))))),
-            seen -> seen.found)
+        CASE WHEN {text} RLIKE '{quoted}' THEN transform(
+            array(arrays_zip(slice(split({text}, '{quoted}', -1), 1, size({hits})), {hits}, {sizes})),
+            every -> aggregate(
+                {_chunks('every')},
+                named_struct('at', 0, 'lists', cast(array() AS array<{_SPANS}>)),
+                (done, low) -> aggregate(
+                    slice(every, low, {_CHUNK}),
+                    named_struct('at', done.at, 'found', cast(array() AS {_SPANS})),
+                    (seen, m) -> named_struct(
+                        'at', seen.at + length(m.`0`) + length(m.`1`),
+                        'found', concat(seen.found, array(named_struct(
+                            'kind', {kind}, 'start', seen.at + length(m.`0`),
+                            'stop', seen.at + length(m.`0`) + length(m.`1`), 'size', length(m.`2`),
+                            'raw', {"m.`1`" if kind == 3 else "cast(null AS string)"})))),
+                    seen -> named_struct('at', seen.at, 'lists', concat(done.lists, array(seen.found)))),
+                done -> flatten(done.lists)))[0]
         ELSE cast(array() AS {_SPANS}) END""")
 
 
@@ -84,7 +98,7 @@ def _tests(tokens: str) -> str:
     alphabets = ", ".join(f"'{symbols}'" for _, symbols in _ENCODINGS)
     return f"""
     transform(transform(transform(transform(transform({tokens},
-      t -> named_struct('start', t.start, 'stop', t.stop, 'raw', rtrim('=', substring(text, t.start + 1, t.size)))),
+      t -> named_struct('start', t.start, 'stop', t.stop, 'raw', rtrim('=', t.raw))),
       t -> named_struct('start', t.start, 'stop', t.stop, 'raw', t.raw,
         'encoding', CASE {encoding} ELSE {len(_ENCODINGS) - 1} END)),
       t -> named_struct('start', t.start, 'stop', t.stop, 'raw', t.raw, 'encoding', t.encoding,
@@ -206,12 +220,18 @@ def redact_secrets(docs: DataFrame, mark: str = "[removed]") -> DataFrame:
     """
     packed = docs.select(F.struct("*").alias("row"), "text")
     spans = find_secrets(packed, carry=("row",))
-    pieces = F.expr(f"""aggregate(spans, struct(0 AS at, cast(array() AS array<string>) AS kept),
-        (seen, s) -> IF(s.start < seen.at,
-            struct(greatest(seen.at, s.stop) AS at, seen.kept AS kept),
-            struct(s.stop AS at, concat(seen.kept, array(substring(row.text, seen.at + 1, s.start - seen.at), '{mark}'))
-                   AS kept)),
-        seen -> array_join(concat(seen.kept, array(substring(row.text, seen.at + 1))), ''))""")
+    # Texts are cut from what earlier chunks of spans have left: finding a position takes time from the start on.
+    pieces = F.expr(f"""aggregate({_chunks('spans')},
+        struct(0 AS at, row.text AS rest, cast(array() AS array<string>) AS texts),
+        (done, low) -> aggregate(slice(spans, low, {_CHUNK}),
+            struct(done.at AS at, cast(array() AS array<string>) AS kept),
+            (seen, s) -> IF(s.start < seen.at,
+                struct(greatest(seen.at, s.stop) AS at, seen.kept AS kept),
+                struct(s.stop AS at, concat(seen.kept, array(
+                    substring(done.rest, seen.at - done.at + 1, s.start - seen.at), '{mark}')) AS kept)),
+            seen -> struct(seen.at AS at, substring(done.rest, seen.at - done.at + 1) AS rest,
+                           concat(done.texts, array(array_join(seen.kept, ''))) AS texts)),
+        done -> concat(array_join(done.texts, ''), done.rest))""")
     clean = F.when(F.size("spans") > 0, pieces).otherwise(F.col("row.text"))
     changed = {"text": clean, "n_chars": F.when(F.size("spans") > 0, F.length(clean).cast(
         docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None}

@@ -1,6 +1,7 @@
 """Write pages to WARC files, deterministically and in shards, and read them back.
 
-Records are range-partitioned and sorted by page id. Every task writes gzip
+Records are dealt to shards by page id, between exact quantiles of the ids, and sorted. So the same
+pages give the same files, as long as the number of shards stays. Every task writes gzip
 members, one per record, and starts a new file once the current one reaches
 `roll_bytes` compressed. Headers, lengths and digests are made anew from the
 payload. Of equal payloads of `least_bytes` or more only the one with the
@@ -26,6 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.lineage import materialize
+from orderlens.operators.ordering import exact_percentiles
+
 ROLL_BYTES = 64 << 20
 LEAST_BYTES = 100
 WRITTEN_AT = "1970-01-01T00:00:00Z"
@@ -56,7 +60,7 @@ def _member(record: bytes) -> bytes:
 def _writer(folder: str, roll_bytes: int, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        shard, number, out, size, records = TaskContext.get().partitionId(), 0, None, 0, 0
+        shard, number, out, size, records = TaskContext.get().partitionId(), 0, None, 0, 0  # the task's place is its shard
         pending = f"{root}/pending-{uuid.uuid4().hex}"
 
         def close() -> pa.RecordBatch:
@@ -93,8 +97,9 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
     """Write `pages` (page_id, url, html) to WARC files in the new folder `folder`; return the manifest.
 
     The manifest has file, records and bytes and lies in `folder`/manifest. A
-    null html is an empty payload. Repeated page ids get a record each. An empty table
-    gives an empty manifest. Fails when the folder has a manifest already.
+    null html is an empty payload. Repeated page ids, which are numbers, get a record each. An empty table
+    gives an empty manifest. Fails when the folder has a manifest already. There are
+    `spark.sql.shuffle.partitions` shards.
     """
     spark = pages.sparkSession
     store, root = fs.FileSystem.from_uri(folder)
@@ -109,7 +114,11 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
     records = rows.withColumn("refers_to", F.lit(None).cast(pages.schema["page_id"].dataType)).unionByName(
         links, allowMissingColumns=True)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = records.repartitionByRange(parts, "page_id").sortWithinPartitions(
+    edges = exact_percentiles(pages, "page_id", [i / parts for i in range(1, parts + 1)])
+    edges = materialize(edges.select(F.array(*edges.columns).alias("edges"))).scalar()  # one list, a number per shard
+    shard = F.size(F.filter("edges", lambda edge: edge < F.col("page_id")))
+    placed = records.select("*", edges.alias("edges")).withColumn("shard", F.coalesce(shard, F.lit(0)))
+    ordered = placed.drop("edges").repartitionById(parts, "shard").sortWithinPartitions(
         "page_id", F.col("refers_to").isNull(), "digest", "url")
     written = ordered.mapInArrow(_writer(folder, roll_bytes, date), "file string, records long, bytes long")
     written.write.mode("errorifexists").json(f"{folder}/manifest")

@@ -64,6 +64,20 @@ def test_archives_round_trip(spark):
         assert got[i].payload == (None if i in first else raw)
 
 
+def test_equal_pages_give_equal_archives(spark):
+    """Whatever the order and partitions of the input; ids are far apart, and one of them repeats."""
+    html = "concat('page ', repeat(id % 40, 200))"
+    pages = spark.range(3000).selectExpr("if(id % 100 = 0, 5, id * id * id) page_id", "concat('u', id) url", f"{html} html")
+    written = []
+    for rows in (pages, pages.repartition(7).orderBy("html")):
+        folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+        manifest = web_archive.write_archives(rows, folder, roll_bytes=20_000).collect()
+        assert sum(r.records for r in manifest) == 3000
+        root = folder.removeprefix("file:")
+        written.append({r.file: open(f"{root}/{r.file}", "rb").read() for r in manifest})
+    assert len(written[0]) > 8 and written[0] == written[1]
+
+
 def test_links_of_embeddings(spark):
     draw = np.random.default_rng(1)
     centre = draw.standard_normal((12, 24))

@@ -72,3 +72,9 @@ def test_etl_funnel(spark, small_dir, con):
 def test_exploration_matches_sql(spark, small_dir, con, name):
     sql = getattr(exploration, name.upper() + "_SQL")
     assert_same(getattr(jobs, name)(spark, small_dir), con, sql)
+
+
+def test_lines_of_an_invoice_need_one_shuffle(spark, small_dir):
+    clean = jobs.clean_lines(spark, small_dir)
+    plan = clean.groupBy("customer_id", "invoice").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -133,3 +133,9 @@ def test_demand_reports_run(spark, small_dir):
     assert summ.rising + summ.falling + summ.stable == summ.products
     det = jobs.product_demand_detail(spark, small_dir)
     assert det.where("kind = 'forecast'").groupBy("stock_code").count().where("count != 30").count() == 0
+
+
+def test_fit_needs_no_column_per_product_of_features(spark, small_dir):
+    series = jobs.demand_series(spark, small_dir)
+    plan = demand.fit_ridge_per_product(demand.demand_lag_features(series))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("sum(") < len(demand.FEATURES)

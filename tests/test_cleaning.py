@@ -78,3 +78,15 @@ def test_lines_of_an_invoice_need_one_shuffle(spark, small_dir):
     clean = jobs.clean_lines(spark, small_dir)
     plan = clean.groupBy("customer_id", "invoice").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_large_inputs_are_dealt_out_by_row_count(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    raw = spark.range(tasks * 10).select(
+        F.col("id").cast("string").alias("invoice"), F.lit("A").alias("stock_code"), F.lit("x").alias("description"),
+        F.lit(1).alias("quantity"), F.lit("2024-01-02 10:00:00").alias("invoice_date"), F.lit(2.5).alias("price"),
+        F.lit(5).alias("customer_id"), F.lit("France").alias("country"))
+    lines = cleaning.deduplicated_lines(raw)
+    assert lines.rdd.getNumPartitions() == tasks
+    assert lines.count() == tasks * 10

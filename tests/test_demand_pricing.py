@@ -76,6 +76,14 @@ def test_forecast_on_synthetic_series(spark):
     assert len(short) == 30
 
 
+def test_forecast_stays_within_the_highest_demand_so_far(spark):
+    # Made-up daily demand that doubles every week, which a linear model carries on.
+    s = _series(spark, [int(1.1 ** i) for i in range(120)])
+    fc = demand.demand_forecast_30d(demand.demand_lag_features(s), s).collect()
+    assert len(fc) == 30
+    assert 0 < max(r.units for r in fc) <= int(1.1 ** 119)
+
+
 def test_elasticity_recovers_beta(spark):
     # Order lines made for this test: demand follows 9000 p^-2.2 over four prices.
     rng = np.random.default_rng(5)

@@ -93,3 +93,7 @@ def test_psi_raises_only_empty_bins(spark):
 def test_drift_without_a_baseline(spark):
     row = drift.ks_statistic(_long(spark, [], [1.0, 2.0]), "x").first()
     assert row.ks_stat is None
+
+
+def test_purchases_of_demand_drift_are_stored_by_column(spark, small_dir):
+    assert drift._windowed(jobs.clean_lines(spark, small_dir)).inputFiles()

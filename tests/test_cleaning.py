@@ -90,3 +90,14 @@ def test_large_inputs_are_dealt_out_by_row_count(spark, monkeypatch):
     lines = cleaning.deduplicated_lines(raw)
     assert lines.rdd.getNumPartitions() == tasks
     assert lines.count() == tasks * 10
+
+
+def test_lines_are_written_once_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 2)
+    raw = spark.range(1000).select(
+        (F.col("id") % 500).cast("string").alias("invoice"), F.lit("A").alias("stock_code"), F.lit("x").alias("description"),
+        F.lit(1).alias("quantity"), F.lit("2024-01-02 10:00:00").alias("invoice_date"), F.lit(2.5).alias("price"),
+        F.lit(5).alias("customer_id"), F.lit("France").alias("country"))
+    lines = cleaning.deduplicated_lines(raw)
+    assert lines.rdd.getNumPartitions() == 200  # beyond that, Spark sorts lines in memory and spills them
+    assert lines.count() == 500

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.lineage import materialize
+from orderlens.functions.lineage import materialize, release_shuffles
 
 
 LINKS_PER_TASK = 250_000
@@ -35,6 +35,7 @@ def connected_components(links: DataFrame, left: str, right: str, max_rounds: in
     """
     pair = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b")
     edges = materialize(pair.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    release_shuffles(links.sparkSession)  # finding the links may have filled much of the disks
     before = _state(edges)
     for _ in range(max_rounds):
         tasks = max(LEAST_TASKS, -(-before[0] // LINKS_PER_TASK))

@@ -101,3 +101,13 @@ def test_lines_are_written_once_however_many_there_are(spark, monkeypatch):
     lines = cleaning.deduplicated_lines(raw)
     assert lines.rdd.getNumPartitions() == 200  # beyond that, Spark sorts lines in memory and spills them
     assert lines.count() == 500
+
+
+def test_lines_without_descriptions_are_told_apart_by_them(spark):
+    texts = ["red mug", "red mug", "blue mug", "", None, None]
+    raw = spark.createDataFrame([("1", "A", d, 1, "2024-01-02 10:00:00", 2.5, 5, "France") for d in texts],
+                                "invoice string, stock_code string, description string, quantity int, invoice_date string, "
+                                "price double, customer_id long, country string")
+    clean = cleaning.clean_transactions(raw, described=False)
+    assert clean.columns == [c for c in cleaning.CLEAN_COLUMNS if c != "description"]
+    assert clean.count() == cleaning.clean_transactions(raw).count() == 4
